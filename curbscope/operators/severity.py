@@ -256,3 +256,39 @@ def top_features(imp: DataFrame, n: int = 10) -> DataFrame:
 def to_array(df: DataFrame, col: str = "features") -> DataFrame:
     """Convert an MLlib vector column to ``array<double>``."""
     return df.withColumn(col, vector_to_array(col))
+
+
+# -- reference predictor -------------------------------------------------------
+
+
+def modulo_split(issues: DataFrame, every: int = 5, name: str = "split") -> DataFrame:
+    """A fixed split for comparing metric code across engines: a row is
+    'test' when its report id is a multiple of ``every``."""
+    return issues.withColumn(
+        name, F.when(F.pmod(F.col("label_id"), F.lit(every)) == 0, F.lit("test")).otherwise(F.lit("train"))
+    )
+
+
+def type_mean_predictions(
+    issues: DataFrame, y: str = "severity_num", key: str = "label_type", split: str = "split", out: str = "predicted_severity"
+) -> DataFrame:
+    """Predict each row by the mean train target of its type (null types
+    form one group), falling back to the overall train mean.
+
+    The per-type table has one row per distinct type; it is broadcast only
+    when its size is proven small, else joined by shuffle.
+    """
+    from ..session import small_side
+
+    train = issues.where(F.col(split) == "train")
+    overall = train.agg(F.avg(y)).scalar()
+    by_type = small_side(train.groupBy(F.col(key).alias("_t")).agg(F.avg(y).alias("_tm")))
+    j = issues.join(by_type, issues[key].eqNullSafe(by_type["_t"]), "left")
+    return j.withColumn(out, F.coalesce(F.col("_tm"), F.lit(overall).cast("double"))).drop("_t", "_tm")
+
+
+def split_baseline_mae(scored: DataFrame, y: str = "severity_num", split: str = "split") -> DataFrame:
+    """Per split: mean absolute error of always predicting the train mean."""
+    train_mean = scored.where(F.col(split) == "train").agg(F.avg(y)).scalar()
+    m = F.lit(train_mean).cast("double")
+    return scored.groupBy(split).agg(F.avg(F.abs(F.col(y) - m)).alias("baseline_mae"))
