@@ -217,11 +217,11 @@ def regression_metrics(scored: DataFrame, y: str = "severity_num", p: str = "pre
 def baseline_improvement(scored: DataFrame, y: str = "severity_num", p: str = "predicted_severity", split: str = "split") -> DataFrame:
     """Test MAE of the model and of always predicting the train mean, and
     the model's percentage gain; nulls when either split is empty."""
-    train_mean = scored.where(F.col(split) == "train").agg(F.avg(y)).scalar()
+    train_mean = scored.where(F.col(split) == "train").agg(F.avg(y)).first()[0]
     test = scored.where(F.col(split) == "test")
     agg = test.agg(
         F.avg(F.abs(F.col(y) - F.col(p))).alias("model_mae"),
-        F.avg(F.abs(F.col(y) - train_mean)).alias("baseline_mae"),
+        F.avg(F.abs(F.col(y) - F.lit(train_mean).cast("double"))).alias("baseline_mae"),
     )
     ok = F.col("model_mae").isNotNull() & F.col("baseline_mae").isNotNull()
     return agg.select(
@@ -289,6 +289,6 @@ def type_mean_predictions(
 
 def split_baseline_mae(scored: DataFrame, y: str = "severity_num", split: str = "split") -> DataFrame:
     """Per split: mean absolute error of always predicting the train mean."""
-    train_mean = scored.where(F.col(split) == "train").agg(F.avg(y)).scalar()
+    train_mean = scored.where(F.col(split) == "train").agg(F.avg(y)).first()[0]
     m = F.lit(train_mean).cast("double")
     return scored.groupBy(split).agg(F.avg(F.abs(F.col(y) - m)).alias("baseline_mae"))
