@@ -1 +1 @@
-"""Structured Streaming jobs over report exports and revision feeds."""
+"""Structured Streaming jobs that keep report tables current."""
