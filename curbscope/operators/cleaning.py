@@ -89,7 +89,7 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
     ``raw_severity`` is the severity text as exported (before markers are
     turned into nulls), so a quarantine table shows what was received.
     """
-    norm = normalize_reports(raw.withColumn("raw_severity", F.col("severity")))
+    norm = normalize_reports(raw.withColumn("raw_severity", F.col("severity")), keep=("raw_severity",))
     df = with_parsed_values(norm).withColumn("reason", rejection_reason())
     return df.where(F.col("reason").isNotNull()).select(
         "label_id", "reason", F.col("raw_severity")

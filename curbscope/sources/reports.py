@@ -66,13 +66,16 @@ def read_raw_reports(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(path)
 
 
-def normalize_reports(df: DataFrame) -> DataFrame:
+def normalize_reports(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn missing-value markers in text columns and NaN coordinates into
-    nulls; every other value and every row is kept. Idempotent."""
+    nulls; every other value and every row is kept, and columns named in
+    ``keep`` pass unchanged. Idempotent."""
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
+        if f.name in keep:
+            out.append(c)
+        elif isinstance(f.dataType, T.StringType):
             out.append(null_if_missing(c).alias(f.name))
         elif f.name in ("longitude", "latitude"):
             out.append(null_if_nan(c).alias(f.name))
