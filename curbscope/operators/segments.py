@@ -17,6 +17,7 @@ large area tables a seeded sample of points is scored against all points.
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -40,6 +41,19 @@ def _vec_lit(v) -> Column:
     return F.array(*[F.lit(float(x)) for x in v])
 
 
+def _centers_lit(nested, depth: int) -> Column:
+    """Nested lists of doubles as one constant array column.
+
+    The values travel as a single JSON text that the optimizer folds into
+    one literal, instead of an expression node per coordinate, which keeps
+    planning and code generation cheap however many candidates there are.
+    """
+    typ = "double"
+    for _ in range(depth):
+        typ = f"array<{typ}>"
+    return F.from_json(F.lit(json.dumps(nested)), typ)
+
+
 def _d2(v: Column, c: Column) -> Column:
     return F.aggregate(
         F.zip_with(v, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
@@ -67,27 +81,29 @@ def _points(df: DataFrame, key: str, features: list[str]) -> DataFrame:
 
 
 def _seed_centers(pts: DataFrame, cands: list[tuple[int, int]], seed: int) -> list[list[list[float]]]:
-    """k-means++ seeding for every candidate, one aggregation per round."""
+    """k-means++ seeding for every candidate, one grouped aggregation per
+    round: each point is expanded once per candidate still seeding, and the
+    exponential race picks each candidate's next centre."""
     centers: list[list[list[float]]] = [[] for _ in cands]
     kmax = max(k for k, _ in cands)
     for rnd in range(kmax):
-        aggs = []
-        idx = []
-        for ci, (k, r) in enumerate(cands):
-            if rnd >= k:
-                continue
-            u = _uniform(F.lit(seed), F.lit(k), F.lit(r), F.lit(rnd), F.col("key"))
-            if rnd == 0:
-                order = u
-            else:
-                cs = F.array(*[_vec_lit(c) for c in centers[ci]])
-                d2 = F.array_min(F.transform(cs, lambda c: _d2(F.col("v"), c)))
-                order = F.when(d2 > 0, -F.log(u) / d2).otherwise(F.lit(float("inf")))
-            aggs.append(F.min_by(F.struct(F.col("v"), order.alias("o")), order).alias(f"c{ci}"))
-            idx.append(ci)
-        row = pts.agg(*aggs).first()
-        for ci in idx:
-            pick = row[f"c{ci}"]
+        active = [ci for ci, (k, _) in enumerate(cands) if rnd < k]
+        ks = _centers_lit([cands[ci][0] for ci in active], 1)
+        rs = _centers_lit([cands[ci][1] for ci in active], 1)
+        ex = pts.select("key", "v", F.posexplode(ks).alias("a", "k"))
+        ex = ex.withColumn("r", F.element_at(rs, F.col("a") + 1))
+        u = _uniform(F.lit(seed), F.col("k").cast("int"), F.col("r").cast("int"), F.lit(rnd), F.col("key"))
+        if rnd == 0:
+            order = u
+        else:
+            cs = F.element_at(_centers_lit([centers[ci] for ci in active], 3), F.col("a") + 1)
+            d2 = F.array_min(F.transform(cs, lambda c: _d2(F.col("v"), c)))
+            order = F.when(d2 > 0, -F.log(u) / d2).otherwise(F.lit(float("inf")))
+        ex = ex.withColumn("o", order)
+        rows = ex.groupBy("a").agg(F.min_by(F.struct("v", "o"), "o").alias("pick")).collect()
+        picks = {r["a"]: r["pick"] for r in rows}
+        for j, ci in enumerate(active):
+            pick = picks.get(j)
             if rnd > 0 and (pick is None or math.isinf(pick["o"])):
                 pick = None
             centers[ci].append(list(pick["v"]) if pick is not None else list(centers[ci][0]))
@@ -102,7 +118,7 @@ def _lloyd(pts: DataFrame, cands, centers, max_iter: int):
         active = [i for i, d in enumerate(done) if not d]
         if not active:
             break
-        lit = F.array(*[F.array(*[_vec_lit(c) for c in centers[i]]) for i in active])
+        lit = _centers_lit([centers[i] for i in active], 3)
         assigned = pts.select(
             F.posexplode(F.transform(lit, lambda cs: _nearest(F.col("v"), cs))).alias("a", "n"), "v"
         )
@@ -136,7 +152,7 @@ def _lloyd(pts: DataFrame, cands, centers, max_iter: int):
 def _relocate_empty(pts: DataFrame, centers, empty) -> None:
     """Move each emptied centre to the point farthest from its own centre."""
     for ci, j in empty:
-        cs = F.array(*[_vec_lit(c) for c in centers[ci]])
+        cs = _centers_lit(centers[ci], 2)
         far = pts.select("v", _nearest(F.col("v"), cs)["d2"].alias("d2")).orderBy(
             F.desc("d2")
         ).first()
@@ -145,7 +161,7 @@ def _relocate_empty(pts: DataFrame, centers, empty) -> None:
 
 
 def _inertias(pts: DataFrame, centers) -> list[float]:
-    lit = F.array(*[F.array(*[_vec_lit(c) for c in cs]) for cs in centers])
+    lit = _centers_lit(centers, 3)
     near = pts.select(F.posexplode(F.transform(lit, lambda cs: _nearest(F.col("v"), cs))).alias("a", "n"))
     rows = near.groupBy("a").agg(F.sum("n.d2").alias("inertia")).collect()
     out = [0.0] * len(centers)
@@ -186,7 +202,7 @@ def assign_segments(df: DataFrame, key: str, features: list[str], fit: KMeansFit
     """Label each row with its nearest centroid of ``fit``; segments are
     renumbered 0..k-1 by their smallest member key, so equal fits give
     equal labels."""
-    cs = F.array(*[_vec_lit(c) for c in fit.centers])
+    cs = _centers_lit(fit.centers, 2)
     v = F.array(*[F.col(c).cast("double") for c in features])
     lab = df.withColumn("_seg", _nearest(v, cs)["idx"])
     first = lab.groupBy("_seg").agg(F.min(key).alias("_first"))
@@ -353,7 +369,7 @@ def k_sweep(df: DataFrame, key: str, features: list[str], k_max: int = 8, restar
     fits = fit_kmeans(df, key, features, ks, restarts, seed, max_iter)
     lab = df
     for k in ks:
-        lab = lab.withColumn(f"_k{k}", _nearest(F.array(*[F.col(c).cast("double") for c in features]), F.array(*[_vec_lit(c) for c in fits[k].centers]))["idx"])
+        lab = lab.withColumn(f"_k{k}", _nearest(F.array(*[F.col(c).cast("double") for c in features]), _centers_lit(fits[k].centers, 2))["idx"])
     sils = silhouettes(lab, key, features, [f"_k{k}" for k in ks])
     rows = [(k, float(fits[k].inertia), sils[i]) for i, k in enumerate(ks)]
     return spark.createDataFrame(rows, schema), fits

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..operators import areas as A
 from ..operators import segments as S
 from ..operators.maps import score_classes as add_score_classes
-from ..session import output_root
+from ..session import output_root, write_table
+from ..sources import catalog
 from ..sources.sinks import write_delimited, read_delimited
 from . import context
 from pyspark.sql import types as T
@@ -187,10 +188,17 @@ def build_summary(labelled: DataFrame) -> DataFrame:
 
 
 def area_summary(spark: SparkSession, root: str) -> DataFrame:
-    """The area summary of a dataset (kept for the jobs that use it)."""
-    return context._memo(
-        spark, ("summary", root), lambda: build_summary(context.labelled_issues(spark, root)).persist()
-    )
+    """The area summary of a dataset, written once per application to the
+    shared checkpoint storage and read back: the jobs that use it then
+    start from a plain scan instead of the segmentation's long lineage."""
+
+    def build() -> DataFrame:
+        path = catalog.table_path(root, catalog.REPORTS)
+        folder = context.run_folder(spark, "summary", context.file_identity(spark, path))
+        written = write_table(build_summary(context.labelled_issues(spark, root)), folder)
+        return written.persist()
+
+    return context._memo(spark, ("summary", root), build)
 
 
 def clustered_issues(labelled: DataFrame) -> DataFrame:

@@ -74,11 +74,14 @@ def cold_start_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _estimates(spark: SparkSession, root: str) -> DataFrame:
-    shapes = catalog.shapes(spark, root)
-    sm = severity_model(spark, root)
-    n = len(M.feature_names(sm.vocab))
-    cold = G.cold_start_features(shapes, G.missing_areas(shapes, area_summary(spark, root)), n)
-    return G.estimated_scores(M.predict_arrays(sm.model, cold))
+    def build() -> DataFrame:
+        shapes = catalog.shapes(spark, root)
+        sm = severity_model(spark, root)
+        n = len(M.feature_names(sm.vocab))
+        cold = G.cold_start_features(shapes, G.missing_areas(shapes, area_summary(spark, root)), n)
+        return G.estimated_scores(M.predict_arrays(sm.model, cold)).persist()
+
+    return context._memo(spark, ("estimates", root), build)
 
 
 def estimated_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +91,9 @@ def estimated_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def reported_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outlines with reported data, written with geometry for drawing."""
-    layer = G.reported_layer(catalog.shapes(spark, root), area_summary(spark, root))
+    # One row per outline (a fixed, small table): kept so the write, the
+    # colour classes and the caller share one evaluation.
+    layer = G.reported_layer(catalog.shapes(spark, root), area_summary(spark, root)).persist()
     path = out or f"{output_root(spark)}/map_layers/reported"
     layer.write.mode("overwrite").json(path)
     return layer
@@ -97,7 +102,7 @@ def reported_layer(spark: SparkSession, root: str, out: str | None = None) -> Da
 def estimated_layer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Outlines without data with their estimated scores, written with
     geometry for drawing."""
-    layer = G.estimated_layer(catalog.shapes(spark, root), _estimates(spark, root))
+    layer = G.estimated_layer(catalog.shapes(spark, root), _estimates(spark, root)).persist()
     path = out or f"{output_root(spark)}/map_layers/estimated"
     layer.write.mode("overwrite").json(path)
     return layer
