@@ -114,3 +114,117 @@ SELECT a.split, a.rows,
        sqrt(a.ss_res / a.rows) AS rmse, a.mae, a.mape, 100 * (1 - a.mape) AS accuracy_pct
 FROM agg a JOIN tot t USING (split)
 """
+
+READ_REPORTS_SQL = f"""
+SELECT label_id,
+       CASE WHEN isnan(longitude) THEN NULL ELSE longitude END AS longitude,
+       CASE WHEN isnan(latitude) THEN NULL ELSE latitude END AS latitude,
+       {_nulled('label_type')} AS label_type,
+       {_nulled('neighborhood')} AS neighborhood,
+       {_nulled('severity')} AS severity,
+       {_nulled('is_temporary')} AS is_temporary,
+       {_nulled('user_id')} AS user_id,
+       time_created
+FROM access_reports
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {cond}) AS missing_count FROM access_reports"
+    for c, cond in [
+        ("label_id", "label_id IS NULL"),
+        ("feature_type", f"feature_type IS NULL OR feature_type IN ({_TOKENS})"),
+        ("geometry_type", f"geometry_type IS NULL OR geometry_type IN ({_TOKENS})"),
+        ("longitude", "longitude IS NULL OR isnan(longitude)"),
+        ("latitude", "latitude IS NULL OR isnan(latitude)"),
+        ("label_type", f"label_type IS NULL OR label_type IN ({_TOKENS})"),
+        ("neighborhood", f"neighborhood IS NULL OR neighborhood IN ({_TOKENS})"),
+        ("severity", f"severity IS NULL OR severity IN ({_TOKENS})"),
+        ("is_temporary", f"is_temporary IS NULL OR is_temporary IN ({_TOKENS})"),
+        ("description", f"description IS NULL OR description IN ({_TOKENS})"),
+        ("tags", "tags IS NULL"),
+        ("user_id", f"user_id IS NULL OR user_id IN ({_TOKENS})"),
+        ("pano_id", f"pano_id IS NULL OR pano_id IN ({_TOKENS})"),
+        ("time_created", "time_created IS NULL"),
+        ("agree_count", "agree_count IS NULL"),
+        ("disagree_count", "disagree_count IS NULL"),
+    ]
+)
+
+AREA_NAME_KEYS_SQL = f"""
+WITH names AS (
+  SELECT 'report' AS source, neighborhood AS raw_name FROM access_reports
+  UNION ALL
+  SELECT 'outline' AS source, element_at(properties, 'S_HOOD')[1] AS raw_name FROM area_shapes
+)
+SELECT source, raw_name, lower({_strip('raw_name')}) AS name_norm, count(*) AS rows
+FROM names WHERE raw_name IS NOT NULL GROUP BY source, raw_name
+"""
+
+_CLEAN = f"""
+WITH {_PARSED},
+clean AS (
+  SELECT * FROM parsed
+  WHERE isfinite(longitude) AND isfinite(latitude) AND neighborhood IS NOT NULL
+    AND severity_num IS NOT NULL
+)"""
+
+COORDINATE_ZSCORES_SQL = f"""
+{_CLEAN},
+st AS (
+  SELECT avg(longitude) AS mx, stddev_pop(longitude) AS sx, avg(latitude) AS my, stddev_pop(latitude) AS sy
+  FROM clean
+)
+SELECT label_id, longitude, latitude,
+       (longitude - mx) / CASE WHEN sx = 0 THEN 1 ELSE sx END AS z_lon,
+       (latitude - my) / CASE WHEN sy = 0 THEN 1 ELSE sy END AS z_lat
+FROM clean, st
+"""
+
+AREA_CONTEXT_SQL = f"""
+{_CLEAN}
+SELECT label_id, neighborhood, severity_num,
+       count(*) OVER (PARTITION BY neighborhood) AS issues_in_neighborhood,
+       avg(severity_num) OVER (PARTITION BY neighborhood) AS avg_severity_in_neighborhood
+FROM clean
+"""
+
+_VALID_REVISIONS = f"""
+d AS (SELECT DISTINCT * FROM report_revisions),
+v AS (
+  SELECT d.*, CASE WHEN lower({_strip('action')}) = 'remove' THEN 'delete'
+                   ELSE lower({_strip('action')}) END AS act
+  FROM d
+  WHERE label_id IN (SELECT label_id FROM access_reports)
+),
+valid AS (SELECT * FROM v WHERE act IN ('update', 'delete'))"""
+
+DELETED_REPORTS_SQL = f"""
+WITH {_VALID_REVISIONS},
+first_delete AS (
+  SELECT label_id, arg_min(revised_at, (revised_at, revision_id)) AS deleted_at,
+         min((revised_at, revision_id)) AS pos
+  FROM valid WHERE act = 'delete' GROUP BY label_id
+)
+SELECT f.label_id, f.deleted_at,
+       count(*) FILTER (WHERE (v.revised_at, v.revision_id) > f.pos) AS edits_after
+FROM first_delete f JOIN valid v USING (label_id)
+GROUP BY f.label_id, f.deleted_at
+"""
+
+REVISION_QUARANTINE_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY revision_id, label_id, revised_at, action, new_severity, new_is_temporary,
+                   new_label_type, editor_id, source, note) AS copy
+  FROM report_revisions
+),
+judged AS (
+  SELECT revision_id, label_id, action,
+         CASE WHEN copy > 1 THEN 'repeat'
+              WHEN lower({_strip('action')}) NOT IN ('update', 'delete', 'remove') THEN 'bad_action'
+              WHEN label_id NOT IN (SELECT label_id FROM access_reports) THEN 'unknown_report'
+         END AS reason
+  FROM numbered
+)
+SELECT revision_id, label_id, action, reason FROM judged WHERE reason IS NOT NULL
+"""

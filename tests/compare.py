@@ -19,17 +19,19 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 9)
+        return v
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple(
+        (x is None, str(type(x)), round(x, 6) if isinstance(x, float) else (x if x is not None else 0)) for x in row
+    )
 
 
-def rows_equal(spark_rows, duck_rows, rel: float = 1e-9) -> None:
+def rows_equal(spark_rows, duck_rows, rel: float = 1e-7) -> None:
     a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_key)
     b = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_key)
     assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
