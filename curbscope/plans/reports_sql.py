@@ -228,3 +228,11 @@ judged AS (
 )
 SELECT revision_id, label_id, action, reason FROM judged WHERE reason IS NOT NULL
 """
+
+FIRST_SHAPE_PER_NAME_SQL = f"""
+WITH named AS (
+  SELECT feature_id, lower({_strip("element_at(properties, 'S_HOOD')[1]")}) AS name_norm FROM area_shapes
+)
+SELECT name_norm, min(feature_id) AS feature_id, count(*) AS features
+FROM named WHERE name_norm IS NOT NULL GROUP BY name_norm
+"""
