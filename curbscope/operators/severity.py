@@ -41,7 +41,7 @@ FOREST = dict(
     maxBins=128,
     seed=42,
     subsamplingRate=1.0,
-    maxMemoryInMB=1024,
+    maxMemoryInMB=256,
     cacheNodeIds=True,
 )
 
@@ -151,9 +151,35 @@ def exact_split(df: DataFrame, fraction: float = 0.2, seed: int = 42, name: str
 # -- model -------------------------------------------------------------------
 
 
+def _size_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    t = text.strip().lower().rstrip("b")
+    return float(t[:-1]) * units[t[-1]] if t and t[-1] in units else float(t) / (1024 * 1024)
+
+
+def tree_memory_mb(spark, cap: int = 256) -> int:
+    """Node-statistics buffer per task for tree training.
+
+    Every running task holds its own buffer, so it is sized from the heap
+    of one executor (the driver's in local mode) shared by its task slots,
+    within the unified memory fraction and with half left to other use;
+    at most ``cap`` (MLlib's default) and at least 16 MB.
+    """
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        heap = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+        slots = sc.defaultParallelism
+    else:
+        heap = _size_mb(spark.conf.get("spark.executor.memory", "1g"))
+        slots = int(spark.conf.get("spark.executor.cores", "1"))
+    fraction = float(spark.conf.get("spark.memory.fraction", "0.6"))
+    return int(max(16, min(cap, heap * fraction / max(1, slots) / 2)))
+
+
 def fit_forest(train: DataFrame, vocab: list[str], label: str = "severity_num", **overrides) -> RandomForestRegressionModel:
     """Fit the random-forest regression of severity on the training rows."""
     params = dict(FOREST)
+    params["maxMemoryInMB"] = tree_memory_mb(train.sparkSession, FOREST["maxMemoryInMB"])
     params.update(overrides)
     rf = RandomForestRegressor(featuresCol="features", labelCol=label, predictionCol="predicted_severity", **params)
     return rf.fit(assemble(train, vocab))

@@ -210,7 +210,7 @@ def clustered_issues(labelled: DataFrame) -> DataFrame:
 def area_summary_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Whole hotspot flow; writes the clustered issues and the area summary
     (in name order) as delimited files under ``out``."""
-    base = out or f"{output_root(spark)}/area_summary_job"
+    base = out or f"{output_root(spark, root)}/area_summary_job"
     labelled = context.labelled_issues(spark, root)
     summary = area_summary(spark, root)
     write_delimited(clustered_issues(labelled), f"{base}/issues_clustered")
@@ -220,7 +220,7 @@ def area_summary_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 def area_summary_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The area summary written as a delimited file in name order, read back."""
-    path = out or f"{output_root(spark)}/exports/neighborhoods_clustered"
+    path = out or f"{output_root(spark, root)}/exports/neighborhoods_clustered"
     write_delimited(area_summary(spark, root), path, order_by=["neighborhood"])
     return read_delimited(spark, path, SUMMARY_SCHEMA)
 
@@ -228,6 +228,6 @@ def area_summary_export(spark: SparkSession, root: str, out: str | None = None)
 def clustered_issues_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every clean issue with hotspot and area context, written as a
     delimited file and read back."""
-    path = out or f"{output_root(spark)}/exports/issues_clustered"
+    path = out or f"{output_root(spark, root)}/exports/issues_clustered"
     write_delimited(clustered_issues(context.labelled_issues(spark, root)), path)
     return read_delimited(spark, path, ISSUES_SCHEMA)

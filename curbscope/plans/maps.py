@@ -94,7 +94,7 @@ def reported_layer(spark: SparkSession, root: str, out: str | None = None) -> Da
     # One row per outline (a fixed, small table): kept so the write, the
     # colour classes and the caller share one evaluation.
     layer = G.reported_layer(catalog.shapes(spark, root), area_summary(spark, root)).persist()
-    path = out or f"{output_root(spark)}/map_layers/reported"
+    path = out or f"{output_root(spark, root)}/map_layers/reported"
     layer.write.mode("overwrite").json(path)
     return layer
 
@@ -103,7 +103,7 @@ def estimated_layer(spark: SparkSession, root: str, out: str | None = None) -> D
     """Outlines without data with their estimated scores, written with
     geometry for drawing."""
     layer = G.estimated_layer(catalog.shapes(spark, root), _estimates(spark, root)).persist()
-    path = out or f"{output_root(spark)}/map_layers/estimated"
+    path = out or f"{output_root(spark, root)}/map_layers/estimated"
     layer.write.mode("overwrite").json(path)
     return layer
 
@@ -112,7 +112,7 @@ def map_layers_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Whole map flow: both layers written; one row per named outline with
     its layer, score (the largest when several summary names match) and
     colour class within its layer."""
-    base = out or f"{output_root(spark)}/map_layers"
+    base = out or f"{output_root(spark, root)}/map_layers"
     reported = reported_layer(spark, root, f"{base}/reported")
     estimated = estimated_layer(spark, root, f"{base}/estimated")
     rep = reported.groupBy("feature_id", "name_norm").agg(F.max("accessibility_score").alias("score"))

@@ -58,7 +58,7 @@ def temporary_flag_values(spark: SparkSession, root: str) -> DataFrame:
 def rejected_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rows cleaning drops, with the first failing rule; written to a
     quarantine table."""
-    path = out or f"{output_root(spark)}/quarantine/rejected_reports"
+    path = out or f"{output_root(spark, root)}/quarantine/rejected_reports"
     return write_table(C.rejected_reports(catalog.raw_reports(spark, root)), path)
 
 
@@ -70,7 +70,7 @@ def report_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def latest_report_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per report, its latest export; the full deduplicated table is
     written and the summary columns returned."""
-    path = out or f"{output_root(spark)}/tables/latest_reports"
+    path = out or f"{output_root(spark, root)}/tables/latest_reports"
     table = write_table(X.latest_exports(catalog.raw_reports(spark, root)), path)
     return table.select("label_id", "severity", "neighborhood", "agree_count", "disagree_count", "copies")
 

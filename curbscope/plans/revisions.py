@@ -26,14 +26,14 @@ def apply_report_revisions(spark: SparkSession, root: str, out: str | None = Non
     table and the quarantine of ignored edits are written."""
     raw = catalog.raw_reports(spark, root)
     rev = catalog.revisions(spark, root)
-    base = out or f"{output_root(spark)}/current_reports"
+    base = out or f"{output_root(spark, root)}/current_reports"
     write_table(R.revision_quarantine(rev, raw), f"{base}/quarantine")
     return write_table(R.apply_revisions(raw, rev), f"{base}/state")
 
 
 def revision_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Delivered edits that are not applied, with the first reason."""
-    path = out or f"{output_root(spark)}/quarantine/revisions"
+    path = out or f"{output_root(spark, root)}/quarantine/revisions"
     rev = catalog.revisions(spark, root)
     return write_table(R.revision_quarantine(rev, catalog.raw_reports(spark, root)), path)
 

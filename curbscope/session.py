@@ -39,13 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def output_root(spark: SparkSession) -> str:
+def output_root(spark: SparkSession, dataset: str | None = None) -> str:
     """Folder for tables written by jobs: ``spark.curbscope.outputDir`` if set,
-    else a folder beside the checkpoints."""
+    else a folder beside the checkpoints. With ``dataset``, a subfolder
+    named by that dataset folder, so jobs over different datasets in one
+    application never overwrite each other's tables."""
     out = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if out:
-        return out.rstrip("/")
-    return checkpoint_root(spark) + "/curbscope-output"
+    base = out.rstrip("/") if out else checkpoint_root(spark) + "/curbscope-output"
+    if dataset is None:
+        return base
+    name = dataset.rstrip("/").rsplit("/", 1)[-1]
+    return f"{base}/{name}-{fingerprint(dataset)[:8]}"
 
 
 def fingerprint(*parts: object) -> str:
