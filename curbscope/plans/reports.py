@@ -17,6 +17,7 @@ from ..operators import cleaning as C
 from ..operators import exports as X
 from ..operators import names as N
 from ..operators.hotspots import coordinate_zscores as zscores
+from ..functions.values import normalize_name
 from ..session import output_root, write_table
 from ..sources import catalog
 from ..sources.reports import READ_COLUMNS, missing_profile
@@ -100,3 +101,22 @@ def area_context(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_counts(rejected: DataFrame) -> DataFrame:
     """Rejected rows per reason, for monitoring a quarantine table."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def validation_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How far validators agree with the reports behind each area and type.
+
+    Over each report's latest export (one row per report id), grouped by the
+    area's match key (outer white space removed, lower case) and the problem
+    type: reports, agreeing and disagreeing validations (a missing count is
+    none), and the agreement rate, null when a group has no validation.
+    A low rate flags an area's picture as doubtful before it is mapped.
+    """
+    latest = X.latest_exports(catalog.reports(spark, root))
+    g = latest.groupBy(normalize_name("neighborhood").alias("name_norm"), "label_type").agg(
+        F.count(F.lit(1)).cast("long").alias("reports"),
+        F.sum(F.coalesce("agree_count", F.lit(0))).cast("long").alias("agree"),
+        F.sum(F.coalesce("disagree_count", F.lit(0))).cast("long").alias("disagree"),
+    )
+    total = F.col("agree") + F.col("disagree")
+    return g.withColumn("agreement_rate", F.when(total > 0, F.col("agree") / total))

@@ -236,3 +236,30 @@ WITH named AS (
 SELECT name_norm, min(feature_id) AS feature_id, count(*) AS features
 FROM named WHERE name_norm IS NOT NULL GROUP BY name_norm
 """
+
+VALIDATION_AGREEMENT_SQL = f"""
+WITH r AS (
+  SELECT label_id, {_nulled('neighborhood')} AS neighborhood, {_nulled('label_type')} AS label_type,
+         agree_count, disagree_count
+  FROM access_reports
+),
+latest AS (
+  SELECT label_id,
+         arg_max(neighborhood, (agree_count IS NOT NULL, coalesce(agree_count, 0),
+                                disagree_count IS NOT NULL, coalesce(disagree_count, 0))) AS neighborhood,
+         arg_max(label_type, (agree_count IS NOT NULL, coalesce(agree_count, 0),
+                              disagree_count IS NOT NULL, coalesce(disagree_count, 0))) AS label_type,
+         max(coalesce(agree_count, 0)) AS agree, max_by(coalesce(disagree_count, 0),
+             (agree_count IS NOT NULL, coalesce(agree_count, 0), disagree_count IS NOT NULL,
+              coalesce(disagree_count, 0))) AS disagree
+  FROM r GROUP BY label_id
+),
+g AS (
+  SELECT lower({_strip('neighborhood')}) AS name_norm, label_type, count(*) AS reports,
+         sum(agree) AS agree, sum(disagree) AS disagree
+  FROM latest GROUP BY ALL
+)
+SELECT name_norm, label_type, reports, agree, disagree,
+       CASE WHEN agree + disagree > 0 THEN agree / (agree + disagree) END AS agreement_rate
+FROM g
+"""
