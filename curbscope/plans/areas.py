@@ -231,3 +231,16 @@ def clustered_issues_export(spark: SparkSession, root: str, out: str | None = No
     path = out or f"{output_root(spark, root)}/exports/issues_clustered"
     write_delimited(clustered_issues(context.labelled_issues(spark, root)), path)
     return read_delimited(spark, path, ISSUES_SCHEMA)
+
+
+def hotspot_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per hotspot and problem type (noise left out, null types kept as
+    their own group): issues and mean severity, with the hotspot's total,
+    to describe what each hotspot is made of rather than only its areas."""
+    hot = context.labelled_issues(spark, root).where(F.col("issue_cluster") != -1)
+    mix = hot.groupBy("issue_cluster", "label_type").agg(
+        F.count(F.lit(1)).cast("long").alias("issues"),
+        F.avg("severity_num").alias("avg_severity"),
+    )
+    size = hot.groupBy("issue_cluster").agg(F.count(F.lit(1)).cast("long").alias("hotspot_issues"))
+    return mix.join(size, "issue_cluster").withColumn("share", F.col("issues") / F.col("hotspot_issues"))

@@ -46,6 +46,11 @@ SQL = {
         SELECT s.neighborhood, coalesce(b.label_type, 'Unknown')
         FROM ({STATS}) s LEFT JOIN best b ON b.neighborhood = s.neighborhood AND b.r = 1""",
     "hotspot_sizes": "SELECT issue_cluster, count(*) FROM lab GROUP BY issue_cluster",
+    "hotspot_type_mix": """
+        WITH m AS (SELECT issue_cluster, label_type, count(*) AS n, avg(severity_num) AS s
+                   FROM lab WHERE issue_cluster <> -1 GROUP BY ALL),
+        t AS (SELECT issue_cluster, count(*) AS total FROM lab WHERE issue_cluster <> -1 GROUP BY ALL)
+        SELECT issue_cluster, label_type, n, s, total, n / total FROM m JOIN t USING (issue_cluster)""",
     "score_classes": f"""
         WITH s AS (SELECT neighborhood,
                           0.4 * issue_count + 0.2 * cluster_count + 0.3 * avg_severity + 0.1 * temp_issue_ratio AS sc
