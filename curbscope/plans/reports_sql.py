@@ -263,3 +263,14 @@ SELECT name_norm, label_type, reports, agree, disagree,
        CASE WHEN agree + disagree > 0 THEN agree / (agree + disagree) END AS agreement_rate
 FROM g
 """
+
+MONTHLY_AREA_TREND_SQL = f"""
+{_CLEAN},
+{_VALID_REVISIONS},
+removed AS (SELECT DISTINCT label_id FROM valid WHERE act = 'delete')
+SELECT neighborhood, strftime(time_created, '%Y-%m') AS month, count(*) AS issues,
+       count(r.label_id) AS removed, avg(severity_num) AS avg_severity,
+       count(r.label_id) / count(*) AS removed_share
+FROM clean c LEFT JOIN removed r USING (label_id)
+GROUP BY ALL
+"""

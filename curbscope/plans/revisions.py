@@ -11,6 +11,7 @@ raw export.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import revisions as R
 from ..session import output_root, write_table
@@ -59,3 +60,28 @@ def current_area_summary(spark: SparkSession, root: str) -> DataFrame:
     )
     labelled = context.labelled_from(issues, "current-hotspots", identity).persist()
     return build_summary(labelled)
+
+
+def monthly_area_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Clean issues per raw area and month of creation (UTC, as yyyy-MM),
+    with how many of them the revision feed later removed and that share,
+    and the mean severity: whether an area's reported problems are being
+    dealt with.
+
+    The removed reports (one row per report id) are joined by id; both sides
+    shuffle on the id, and the month groups are aggregated partially per
+    task before their shuffle.
+    """
+    raw = catalog.raw_reports(spark, root)
+    removed = R.deleted_reports(catalog.revisions(spark, root), raw).select(
+        "label_id", F.lit(True).alias("_removed")
+    )
+    issues = clean_issues(catalog.reports(spark, root)).join(removed, "label_id", "left")
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    month = F.date_format(F.to_utc_timestamp("time_created", tz), "yyyy-MM")
+    g = issues.groupBy("neighborhood", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("issues"),
+        F.count_if(F.col("_removed").isNotNull()).cast("long").alias("removed"),
+        F.avg("severity_num").alias("avg_severity"),
+    )
+    return g.withColumn("removed_share", F.col("removed") / F.col("issues"))
