@@ -214,7 +214,8 @@ def _verified(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, words
 
 def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, text_key (a
-    hash of the text), n_shingles, component_id.
+    hash of the text), n_shingles, component_id, group_id (equal for all rows of a
+    component, also where doc_ids repeat; null without words).
 
     Two documents link when their sets of ``words``-word shingles have a Jaccard
     similarity of ``percent`` / 100 or more. component_id is the smallest doc_id
@@ -268,7 +269,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     found = named.join(smallest, "label", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     stages.drop("buckets", "pairs", "first-labels")
-    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"))
+    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), F.col("label").alias("group_id"))
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
