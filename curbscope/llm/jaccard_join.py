@@ -11,13 +11,13 @@ a threshold. No link is lost to a cap, and no group is spelled out pair by pair:
    are joined to components.
 4. Buckets that still hold several components are searched with an R-tree over
    vectors of group counts. The summed minima of two vectors bound the overlap
-   from above, for a tree node as for a set. What survives is verified.
+   from above, for a tree node as for a set. What survives is verified: first
+   each set's nearest candidates, then all that still lie in different components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 
 from curbscope.llm.components import connected_components
 from curbscope.llm.stages import Stages
-from curbscope.llm.texts import U, chunks, mix, shingle_sets
+from curbscope.llm.texts import U, chunks, mix, once, shingle_sets
 
 COORDINATES = 32
 BLOCK = 2048
+#: Candidates for each set of a bucket in the first search. Most large groups are one component after it.
+NEAREST = 4
 #: Up to so many groups, an empty group counts as shared. With more, two similar sets share only
 #: empty groups with a chance of less than one in a million.
 FEW_GROUPS = 8
@@ -38,7 +40,6 @@ FEW_GROUPS = 8
 REMEMBERED = 1_000_000
 
 
-@lru_cache(maxsize=8)
 def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Lower ends of the set-size classes, each half as large again as the one
     before, and the number of groups for each. Sets whose larger one lies in a
@@ -53,7 +54,7 @@ def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
 def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """A key for the content of each group, in the set's own size class and in
     the next one if a similar set can lie there."""
-    lower, groups = size_classes(percent)
+    lower, groups = once(("size classes", percent), lambda: size_classes(percent))
     n = len(shingles)
     own = int(np.searchsorted(lower, n, "right")) - 1
     sums = np.zeros(n + 1, U)
@@ -165,9 +166,10 @@ class CountTree:
         return self.order[found]
 
 
-def _candidates(percent: int):
+def _candidates(percent: int, nearest: int | None):
     """Pairs of sets from different components that the tree can't tell apart,
-    from rows sorted by (key, i, j)."""
+    from rows sorted by (key, i, j): all, or those of each set with the highest
+    bounds on their overlap."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         counts, ids, labels = np.stack(rows["counts"].to_numpy()), rows["set_id"].to_numpy(), rows["label"].to_numpy()
@@ -179,7 +181,10 @@ def _candidates(percent: int):
         tree, pairs = CountTree(counts[stored]), []
         for q in asked:
             hits = stored[tree.search(counts[q], percent)]
-            hits = hits[(labels[hits] != labels[q]) & ((ids[hits] < ids[q]) | (i != j))]
+            hits = hits[(labels[hits] != labels[q]) & ((ids[hits] < ids[q]) | (i != j) | (nearest is not None))]
+            if nearest is not None and len(hits) > nearest:
+                bounds = np.minimum(counts[hits], counts[q]).sum(1)
+                hits = hits[np.argpartition(-bounds, nearest)[:nearest]]
             pairs.append(np.stack([np.minimum(ids[hits], ids[q]), np.maximum(ids[hits], ids[q])], 1))
         a, b = np.concatenate(pairs).T
         return pd.DataFrame({"a": a, "b": b})
@@ -212,6 +217,24 @@ def _verified(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, words
     return pairs.join(first, "a").join(second, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
+def _members(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sets of all buckets that hold several components, in blocks: a bucket
+    of any size is searched block by block, each pair of blocks in its own group."""
+    named = buckets.join(labels, buckets["set_id"] == labels["node"], "left")
+    named = named.select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
+    mixed = (
+        named.groupBy("key")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.bit_xor("set_id").alias("members"))
+        .filter("low <> high")
+        .groupBy("members", "size")
+        .agg(F.min("key").alias("key"))  # the same sets often share many groups
+        .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    )
+    members = named.join(mixed, "key").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
+    members = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return members.select("key", "set_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+
+
 def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, text_key (a
     hash of the text), n_shingles, component_id, group_id (equal for all rows of a
@@ -241,34 +264,21 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     starts = buckets.filter("pivot <> set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
     links = stages.keep(_verified(starts, documents, rows, words, percent, stages), "first-links")
-    labels = stages.keep(connected_components(links, stages), "first-labels")
-
-    named = buckets.join(labels, buckets["set_id"] == labels["node"], "left")
-    named = named.select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
-    mixed = (
-        named.groupBy("key")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.bit_xor("set_id").alias("members"))
-        .filter("low <> high")
-        .groupBy("members", "size")
-        .agg(F.min("key").alias("key"))  # the same sets often share many groups
-        .withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
-    )
+    labels = connected_components(links, stages)
     counts = profiles.filter("counts is not null").groupBy("set_id").agg(F.first("counts").alias("counts"))
-    block = F.pmod(F.hash("set_id"), "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    members = named.join(mixed.select("key", "blocks"), "key").select("*", block.alias("block")).select("*", other)
-    members = members.select("key", "set_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    members = members.join(counts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    pairs = members.mapInPandas(_candidates(percent), "a long, b long").distinct()
-    more = _verified(stages.keep(pairs, "pairs"), documents, rows, words, percent, stages)
-    labels = connected_components(links.unionAll(more), stages)
+    for nearest in (NEAREST, None):
+        open_sets = _members(buckets, labels).join(counts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+        pairs = stages.keep(open_sets.mapInPandas(_candidates(percent, nearest), "a long, b long").distinct(), "pairs")
+        more = _verified(pairs, documents, rows, words, percent, stages)
+        links = stages.keep(links.unionAll(more), "links")
+        labels = connected_components(links, stages)
 
     named = rows.join(labels, rows["set_id"] == labels["node"], "left")
     named = named.select("doc_id", "text_key", "n_shingles", F.coalesce("label", "set_id").alias("label"))
     smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     found = named.join(smallest, "label", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    stages.drop("buckets", "pairs", "first-labels")
+    stages.drop("buckets", "pairs", "links")
     return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), F.col("label").alias("group_id"))
 
 

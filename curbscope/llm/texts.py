@@ -7,8 +7,10 @@ count as a to z. Every hash is 64 bits wide and the same in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +37,29 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE to the powers 0..size-1 and their inverses, modulo 2**64."""
-    def run(base: int) -> np.ndarray:
-        steps = np.full(size, base, U)
-        steps[0] = 1
-        return np.cumprod(steps, dtype=U)
-
-    return run(BASE), run(pow(BASE, -1, 1 << 64))
+def once(key: Any, build: Callable[[], Any]) -> Any:
+    """``build``'s result, made once in each process. Functions travel to tasks by
+    value, so what they keep in module globals is gone after each task; this isn't."""
+    kept = sys.modules.setdefault("curbscope_kept", ModuleType("curbscope_kept")).__dict__
+    if key not in kept:
+        kept[key] = build()
+    return kept[key]
 
 
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    rounded = CHUNK_BYTES
+    """BASE to the powers 0..size-1 and their inverses, modulo 2**64."""
+    rounded = CHUNK_BYTES * 2
     while rounded < size:
         rounded *= 2
-    up, down = _powers(rounded)
+
+    def run(base: int) -> np.ndarray:
+        steps = np.full(rounded, base, U)
+        steps[0] = 1
+        return np.cumprod(steps, dtype=U)
+
+    if rounded > CHUNK_BYTES * 2:  # a very long text's aren't worth keeping
+        return run(BASE)[:size], run(pow(BASE, -1, 1 << 64))[:size]
+    up, down = once("powers", lambda: (run(BASE), run(pow(BASE, -1, 1 << 64))))
     return up[:size], down[:size]
 
 

@@ -6,10 +6,11 @@ import base64
 import os
 import sys
 from array import array
-from functools import lru_cache
 
 import tiktoken
 
+from curbscope.llm.texts import once
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces of text whose ids a process remembers (about 100 bytes each).
 REMEMBERED = 1_000_000
@@ -54,8 +55,8 @@ class Tokenizer:
         return b"".join(out)
 
 
-@lru_cache(maxsize=1)
 def tokenizer(folder: str | None = None) -> Tokenizer:
     """The vocabulary byte_bpe_50k of ``folder`` (default: TOKENIZER_DIR), read
     once in each process."""
-    return Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return once(("tokenizer", path), lambda: Tokenizer(path))
