@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,3 +23,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     texts = documents.select("doc_id", "text").filter("text is not null")
     return texts.join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"]).select("label", "text")
+
+
+def fitted(sample: DataFrame, fit: Callable[[np.ndarray, pa.ChunkedArray], Any]) -> Any:
+    """What ``fit`` makes of a bounded sample's labels and texts, in one task: the
+    driver gets the result, not the texts. The result must be made of plain values
+    and arrays."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("label", pa.int32()), ("text", pa.string())]))
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(rows.column("label").to_numpy(), rows.column("text")))]})
+
+    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first().model)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscope.llm.labelled import labelled_sample
+from curbscope.llm.labelled import fitted, labelled_sample
 from curbscope.llm.texts import BASE, U, chunks, mix, text_bytes, word_hashes
 
 BITS = 16
@@ -62,13 +62,16 @@ class GradeModel:
         return 1 / (1 + np.exp(self.thresholds[None, :] - score[:, None]))
 
 
-def fit_grades(texts: pa.Array, labels: np.ndarray, steps: int = 150) -> GradeModel:
-    """Maximum likelihood with a small quadratic penalty, by Adam. The first
-    threshold and the logarithms of the gaps are free, so the order holds."""
+def fit_grades(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 150) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Grades, weights and thresholds: the most likely ones, with a small quadratic
+    penalty, found by Adam. The first threshold and the logarithms of the gaps are
+    free, so the order holds."""
     grades = np.unique(labels)
     if len(grades) < 2:
-        return GradeModel([int(g) for g in grades] or [0], np.zeros(1 << BITS), np.zeros(0))
-    places, first = features(texts)
+        return [int(g) for g in grades] or [0], np.zeros(1 << BITS), np.zeros(0)
+    parts = [features(x.column("text")) for batch in pa.table({"text": texts}).to_batches() for x in chunks(batch)]
+    places, counts = np.concatenate([p for p, _ in parts]), np.concatenate([np.diff(f) for _, f in parts])
+    first = np.concatenate([[0], np.cumsum(counts)])
     rows, counts = np.repeat(np.arange(len(labels)), np.diff(first)), np.maximum(np.diff(first), 1)
     # neighbouring grades count alike, however often each occurs
     grade = np.searchsorted(grades, labels)
@@ -92,13 +95,12 @@ def fit_grades(texts: pa.Array, labels: np.ndarray, steps: int = 150) -> GradeMo
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
         values = values - 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     gaps = np.exp(values[(1 << BITS) + 1 :])
-    return GradeModel([int(g) for g in grades], values[: 1 << BITS].copy(), values[1 << BITS] + np.concatenate([[0.0], np.cumsum(gaps)]))
+    return [int(g) for g in grades], values[: 1 << BITS].copy(), values[1 << BITS] + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> GradeModel:
     """A model of labels.quality from at most ``sample`` labelled documents."""
-    rows = labelled_sample(documents, labels, "quality", sample).toArrow()
-    return fit_grades(rows.column("text"), rows.column("label").to_numpy())
+    return GradeModel(*fitted(labelled_sample(documents, labels, "quality", sample), fit_grades))
 
 
 def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
@@ -106,11 +108,11 @@ def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:
     grade above the lowest. A null or empty text gets what the thresholds alone
     say. If all labels had one grade or there were none, every document gets it
     with chance 1."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast((model.grades, model.weights, model.thresholds))
     columns = [c for c in documents.columns if c not in ("expected_grade", "chance")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = GradeModel(*shared.value)
         for batch in (x for whole in batches for x in chunks(whole)):
             above = own.above(batch.column("text"))
             expected = own.grades[0] + above @ np.diff(own.grades) if above.shape[1] else np.full(len(batch), float(own.grades[0]))

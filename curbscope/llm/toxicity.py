@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbscope.llm.labelled import labelled_sample
+from curbscope.llm.labelled import fitted, labelled_sample
 from curbscope.llm.texts import chunks
 
 BITS = 20
 SIZES = (4, 5)
 #: Labelled documents to fit on, at most: toxic ones, and others.
-SAMPLE = 2500
+SAMPLE = 2000
 TOXIC = 0.7
 FACTOR = np.uint32(0x9E3779B1)
 
@@ -49,12 +49,15 @@ def _sums(weights: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndar
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def fit_toxicity(places: np.ndarray, first: np.ndarray, toxic: np.ndarray, steps: int = 60) -> tuple[np.ndarray, float]:
+def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 60) -> tuple[np.ndarray, float]:
     """Weights of the n-grams, with the ratios multiplied in, and an intercept."""
+    toxic = labels > 0
     if not len(toxic) or toxic.all() or not toxic.any():
         return np.zeros(1 << BITS, np.float32), 20.0 if len(toxic) and toxic.all() else -20.0
-    rows = np.repeat(np.arange(len(toxic)), np.diff(first))
-    inside = np.bincount(places, toxic[rows], 1 << BITS)
+    parts = [ngrams(x.column("text").to_pylist()) for batch in pa.table({"text": texts}).to_batches() for x in chunks(batch)]
+    places, counts = np.concatenate([p for p, _ in parts]), np.concatenate([np.diff(f) for _, f in parts])
+    first, rows = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(toxic), dtype=np.int32), counts)
+    inside = np.bincount(places[toxic[rows]], minlength=1 << BITS)
     all_in = np.bincount(places, minlength=1 << BITS)
     ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((all_in - inside + 1) / ((~toxic).sum() + 2))
     ratio[all_in < 3] = 0
@@ -92,8 +95,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     doc_id, is held out: their labels are never learned from."""
     documents, labels = (spark.read.parquet(f"{sf_dir}/{x}.parquet") for x in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    samples = [labelled_sample(documents, labels, "toxic", SAMPLE, ~held_out & (F.col("toxic") == k)).toArrow() for k in (0, 1)]
-    toxic = np.repeat([False, True], [len(x) for x in samples])
-    weights, bias = fit_toxicity(*ngrams([t for x in samples for t in x.column("text").to_pylist()]), toxic)
-    scored = score_toxicity(documents, weights, bias)
+    known = labels.filter(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    others, toxic = (labelled_sample(documents, known, "toxic", SAMPLE, F.col("toxic") == k) for k in (0, 1))
+    scored = score_toxicity(documents, *fitted(others.unionAll(toxic), fit_toxicity))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
