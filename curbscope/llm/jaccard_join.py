@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from curbscope.llm.components import connected_components
 from curbscope.llm.stages import Stages
 from curbscope.llm.texts import U, chunks, mix, once, shingle_sets
 
-COORDINATES = 32
+COORDINATES = 256
 BLOCK = 2048
 #: Candidates for each set of a bucket in the first search. Most large groups are one component after it.
 NEAREST = 4
@@ -69,8 +68,9 @@ def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def count_vector(shingles: np.ndarray) -> np.ndarray:
-    return np.bincount((shingles % U(COORDINATES)).astype(np.int64), minlength=COORDINATES)
+def count_vector(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of the COORDINATES groups."""
+    return np.bincount((shingles % U(COORDINATES)).astype(np.int64), minlength=COORDINATES).astype("<u4").tobytes()
 
 
 def _profiles(words: int, percent: int):
@@ -92,7 +92,7 @@ def _profiles(words: int, percent: int):
                 vectors.append(count_vector(own))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(vectors, pa.list_(pa.int32()))],
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
                 ["doc_id", "text_key", "n_shingles", "set_id", "keys", "counts"],
             )
 
@@ -166,39 +166,51 @@ class CountTree:
         return self.order[found]
 
 
-def _candidates(percent: int, nearest: int | None):
-    """Pairs of sets from different components that the tree can't tell apart,
-    from rows sorted by (key, i, j): all, or those of each set with the highest
-    bounds on their overlap."""
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        counts, ids, labels = np.stack(rows["counts"].to_numpy()), rows["set_id"].to_numpy(), rows["label"].to_numpy()
-        i, j = int(rows["i"].iloc[0]), int(rows["j"].iloc[0])
-        stored = np.flatnonzero(rows["block"].to_numpy() == i)
-        asked = np.flatnonzero(rows["block"].to_numpy() == j)
-        if not len(stored) or not len(asked):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        tree, pairs = CountTree(counts[stored]), []
-        for q in asked:
-            hits = stored[tree.search(counts[q], percent)]
-            hits = hits[(labels[hits] != labels[q]) & ((ids[hits] < ids[q]) | (i != j) | (nearest is not None))]
-            if nearest is not None and len(hits) > nearest:
-                bounds = np.minimum(counts[hits], counts[q]).sum(1)
-                hits = hits[np.argpartition(-bounds, nearest)[:nearest]]
+def similar_pairs(counts: np.ndarray, ids: np.ndarray, labels: np.ndarray, stored: np.ndarray, asked: np.ndarray, percent: int, nearest: int | None) -> np.ndarray:
+    """Pairs of ids, the smaller first, between ``stored`` and ``asked`` positions:
+    sets of different components whose counts allow them to be similar. With
+    ``nearest``, only so many for each set, those with the highest bounds."""
+    tree, pairs = CountTree(counts[stored]), [np.zeros((0, 2), np.int64)]
+    for q in asked:
+        hits = stored[tree.search(counts[q], percent)]
+        hits = hits[labels[hits] != labels[q]]
+        if nearest is not None and len(hits) > nearest:
+            bounds = np.minimum(counts[hits], counts[q]).sum(1)
+            hits = hits[np.argpartition(-bounds, nearest)[:nearest]]
+        if len(hits):
             pairs.append(np.stack([np.minimum(ids[hits], ids[q]), np.maximum(ids[hits], ids[q])], 1))
-        a, b = np.concatenate(pairs).T
-        return pd.DataFrame({"a": a, "b": b})
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            new = (frame[["key", "i", "j"]].diff() != 0).any(axis=1).to_numpy().nonzero()[0]
-            for start, stop in zip(new[:-1], new[1:]):
-                yield search(frame.iloc[start:stop])
-            rest = frame.iloc[new[-1] :] if len(new) else None
-        if rest is not None and len(rest):
-            yield search(rest)
+    return np.concatenate(pairs)
+
+
+def _candidates(percent: int, nearest: int | None):
+    """The similar pairs of every (key, i, j), from rows sorted by these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[np.ndarray] | None = None
+
+        def search(rows: list[np.ndarray]) -> np.ndarray:
+            i, j, ids, labels, block, counts = rows[1:]
+            if len(ids) == 2:  # most buckets
+                size, overlap = int(counts.sum()), int(np.minimum(counts[0], counts[1]).sum())
+                similar = labels[0] != labels[1] and (100 + percent) * overlap >= percent * size
+                return np.sort(ids)[None] if similar else np.zeros((0, 2), np.int64)
+            stored, asked = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
+            return similar_pairs(counts, ids, labels, stored, asked, percent, nearest) if len(stored) else np.zeros((0, 2), np.int64)
+
+        def out(found: list[np.ndarray]) -> pa.RecordBatch:
+            a, b = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0).T
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        for batch in batches:
+            rows = [batch.column(c).to_numpy() for c in ("key", "i", "j", "set_id", "label", "block")]
+            rows.append(np.frombuffer(b"".join(batch.column("counts").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64))
+            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows)]
+            new = np.flatnonzero(np.any([x[1:] != x[:-1] for x in rows[:3]], axis=0)) + 1
+            bounds = [0, *new.tolist()]
+            yield out([search([x[a:b] for x in rows]) for a, b in zip(bounds[:-1], bounds[1:])])
+            rest = [x[bounds[-1] :].copy() for x in rows]
+        if rest is not None and len(rest[0]):
+            yield out([search(rest)])
 
     return run
 
@@ -253,7 +265,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     profiles = stages.keep(
         documents.mapInArrow(
             _profiles(words, percent),
-            "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>, counts array<int>",
+            "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>, counts binary",
         ),
         "profiles",
     )
@@ -268,7 +280,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     counts = profiles.filter("counts is not null").groupBy("set_id").agg(F.first("counts").alias("counts"))
     for nearest in (NEAREST, None):
         open_sets = _members(buckets, labels).join(counts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-        pairs = stages.keep(open_sets.mapInPandas(_candidates(percent, nearest), "a long, b long").distinct(), "pairs")
+        pairs = stages.keep(open_sets.mapInArrow(_candidates(percent, nearest), "a long, b long").distinct(), "pairs")
         more = _verified(pairs, documents, rows, words, percent, stages)
         links = stages.keep(links.unionAll(more), "links")
         labels = connected_components(links, stages)
