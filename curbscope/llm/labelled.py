@@ -34,4 +34,5 @@ def fitted(sample: DataFrame, fit: Callable[[np.ndarray, pa.ChunkedArray], Any])
         rows = pa.Table.from_batches(batches, pa.schema([("label", pa.int32()), ("text", pa.string())]))
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(rows.column("label").to_numpy(), rows.column("text")))]})
 
-    return pickle.loads(sample.repartition(1).mapInArrow(run, "model binary").first().model)
+    row = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row.model) if row else fit(np.zeros(0, np.int32), pa.chunked_array([], pa.string()))  # no rows, no task

@@ -49,7 +49,7 @@ def _sums(weights: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndar
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 60) -> tuple[np.ndarray, float]:
+def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 200) -> tuple[np.ndarray, float]:
     """Weights of the n-grams, with the ratios multiplied in, and an intercept."""
     toxic = labels > 0
     if not len(toxic) or toxic.all() or not toxic.any():
@@ -65,15 +65,17 @@ def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 60) ->
     used = telling[places]
     places, rows = places[used], rows[used]
     first = np.concatenate([[0], np.cumsum(used)])[first]
+    # Gradient descent with momentum, in the longest steps that are safe: telling n-grams
+    # gain weight first, while those of a single text hardly move.
+    pace = 4 / (1 + _sums(ratio * ratio, places, first).mean())
     weights, bias = np.zeros(1 << BITS), 0.0
-    mean, square = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-    for step in range(1, steps + 1):
+    change, shift = np.zeros(1 << BITS), 0.0
+    for _ in range(steps):
         score = _sums(weights * ratio, places, first) + bias
         error = (1 / (1 + np.exp(-np.clip(score, -40, 40))) - toxic) / len(toxic)
-        slope = np.append(np.bincount(places, error[rows], 1 << BITS) * ratio + 1e-4 * weights, error.sum())
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
-        change = 0.02 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
-        weights, bias = weights - change[:-1], bias - 5 * change[-1]
+        slope = np.bincount(places, error[rows], 1 << BITS) * ratio
+        change, shift = 0.9 * change - pace * slope, 0.9 * shift - 0.5 * error.sum()
+        weights, bias = weights + change, bias + shift
     return (weights * ratio * telling).astype(np.float32), float(bias)
 
 
