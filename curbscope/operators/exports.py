@@ -34,7 +34,8 @@ def latest_exports(raw: DataFrame) -> DataFrame:
     """One row per ``label_id``: its latest export, every column from that row.
 
     Latest means the largest ``agree_count`` then ``disagree_count``, a null
-    count ranking lowest. ``copies`` is how many rows carried the id.
+    count ranking lowest; of equal ones the last in text order, so that every
+    evaluation takes the same. ``copies`` is how many rows carried the id.
     """
     cols = [c for c in raw.columns]
     order = F.struct(
@@ -42,6 +43,7 @@ def latest_exports(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("agree_count"), F.lit(0)),
         F.col("disagree_count").isNotNull(),
         F.coalesce(F.col("disagree_count"), F.lit(0)),
+        *[F.coalesce(F.col(c), F.lit("")) for c in ("neighborhood", "label_type", "severity", "is_temporary") if c in cols],
     )
     agg = raw.groupBy("label_id").agg(
         F.max_by(F.struct(*cols), order).alias("row"),

@@ -107,7 +107,9 @@ def polygon_centroids(shapes: DataFrame) -> DataFrame:
         F.aggregate("pts", F.lit(0.0), lambda acc, v: acc + v[0]).alias("vx"),
         F.aggregate("pts", F.lit(0.0), lambda acc, v: acc + v[1]).alias("vy"),
         F.size("pts").alias("vn"),
-    )
+        F.transform("pts", lambda v: v[0]).alias("c0"),
+        F.transform("pts", lambda v: v[1]).alias("c1"),
+    ).withColumn("extent", F.greatest(*[F.array_max(c) - F.array_min(c) for c in ("c0", "c1")]))
     agg = per.groupBy("feature_id", "ox", "oy").agg(
         F.sum("a").alias("area"),
         F.sum("mx").alias("mx"),
@@ -115,8 +117,10 @@ def polygon_centroids(shapes: DataFrame) -> DataFrame:
         F.sum("vx").alias("vx"),
         F.sum("vy").alias("vy"),
         F.sum("vn").alias("vn"),
+        F.max("extent").alias("extent"),
     )
-    has_area = F.col("area") != 0
+    # rounding leaves a flat outline a little area, tiny against its extent
+    has_area = F.abs("area") > 1e-10 * F.col("extent") * F.col("extent")
     return agg.select(
         "feature_id",
         (F.col("ox") + F.when(has_area, F.col("mx") / F.col("area")).otherwise(F.col("vx") / F.col("vn"))).alias("centroid_lon"),

@@ -1,8 +1,7 @@
 """Standardisation to zero mean and unit population deviation.
 
-Statistics come from one global aggregation evaluated as a scalar subquery,
-so the scaled columns stay a single narrow projection over the input; no
-join and no single-partition window is involved.
+Statistics come from one global aggregation, so the scaled columns stay a
+single narrow projection over the input.
 """
 
 from __future__ import annotations
@@ -13,12 +12,15 @@ from pyspark.sql import functions as F
 
 def column_stats(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
     """Mean and population deviation of each column, computed in one pass
-    and returned to the driver as plain numbers (two per column)."""
+    and returned to the driver as plain numbers (two per column). A column whose
+    smallest value is its largest is constant: its deviation is 0, not what
+    rounding leaves of it."""
     aggs = []
     for c in cols:
-        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
+        aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"), F.min(c).alias(f"a_{c}"), F.max(c).alias(f"b_{c}")]
     row = df.agg(*aggs).first()
-    return {c: (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
+    constant = {c: row[f"a_{c}"] is not None and row[f"a_{c}"] == row[f"b_{c}"] for c in cols}
+    return {c: (float(row[f"a_{c}"]), 0.0) if constant[c] else (row[f"m_{c}"], row[f"s_{c}"]) for c in cols}
 
 
 def zscore(c: str, mean: Column | float, std: Column | float) -> Column:
@@ -27,20 +29,3 @@ def zscore(c: str, mean: Column | float, std: Column | float) -> Column:
     m = mean if isinstance(mean, Column) else F.lit(mean)
     div = F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(s)
     return (F.col(c) - m) / div
-
-
-def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
-    """Add ``prefix + col`` for each column, scaled over the whole frame.
-
-    A constant column scales to all 0. Each column is scaled on its own.
-    """
-    stats = df.agg(
-        *[F.avg(c).alias(f"m_{c}") for c in cols],
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
-    )
-    new = {}
-    for c in cols:
-        m = stats.select(f"m_{c}").scalar()
-        s = stats.select(f"s_{c}").scalar()
-        new[prefix + c] = zscore(c, m, s)
-    return df.withColumns(new)

@@ -36,7 +36,7 @@ TYPE_PREFIX = "type_"
 FOREST = dict(
     numTrees=100,
     maxDepth=10,
-    minInstancesPerNode=2,
+    minInstancesPerNode=3,
     featureSubsetStrategy="all",
     maxBins=128,
     seed=42,

@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from ..operators import areas as A
 from ..operators.cleaning import clean_issues
 from ..operators.hotspots import EPS, MIN_SAMPLES, label_hotspots, require_clustered
-from ..session import checkpoint_root, fingerprint
+from ..session import checkpoint_root, fingerprint, path_exists
 from ..sources import catalog
 
 _MEMO: dict[tuple, object] = {}
 
 
 def _memo(spark: SparkSession, key: tuple, build):
-    k = (spark.sparkContext.applicationId,) + key
+    """``build``'s result, kept for the application as long as the dataset's files
+    stay the same. ``key`` is the job's name, the dataset folder and parameters."""
+    tables = [catalog.table_path(key[1], name) for name in (catalog.REPORTS, catalog.SHAPES)]
+    k = (spark.sparkContext.applicationId, *key, *(file_identity(spark, t) for t in tables if path_exists(spark, t)))
     if k not in _MEMO:
         _MEMO[k] = build()
     return _MEMO[k]

@@ -9,7 +9,7 @@ what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import areas as A
@@ -78,7 +78,7 @@ def latest_report_exports(spark: SparkSession, root: str, out: str | None = None
 
 def area_name_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every raw area spelling in reports and outlines with its match key."""
-    return N.area_name_keys(catalog.reports(spark, root), catalog.shapes(spark, root))
+    return N.area_name_keys(catalog.raw_reports(spark, root), catalog.shapes(spark, root))
 
 
 def area_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -120,3 +120,19 @@ def validation_agreement(spark: SparkSession, root: str) -> DataFrame:
     )
     total = F.col("agree") + F.col("disagree")
     return g.withColumn("agreement_rate", F.when(total > 0, F.col("agree") / total))
+
+
+def reporter_concentration(spark: SparkSession, root: str, most_active: int = 3) -> DataFrame:
+    """Per area, the share of clean reports by its most active reporters, to flag
+    areas whose picture rests on a few people. Reports without a reporter count
+    for the area only."""
+    issues = C.clean_issues(catalog.reports(spark, root), columns=("neighborhood", "user_id"))
+    placed = issues.groupBy(normalize_name("neighborhood").alias("name_norm"), "user_id").agg(F.count("*").alias("placed"))
+    order = Window.partitionBy("name_norm").orderBy(F.col("user_id").isNull(), F.desc("placed"))
+    top = (F.row_number().over(order) <= most_active) & F.col("user_id").isNotNull()
+    areas = placed.withColumn("top", top).groupBy("name_norm").agg(
+        F.sum("placed").alias("issues"),
+        F.count("user_id").alias("reporters"),
+        (F.coalesce(F.sum(F.when(F.col("top"), F.col("placed"))), F.lit(0)) / F.sum("placed")).alias("top_share"),
+    )
+    return areas.withColumn("rests_on_few", F.col("top_share") > 0.5)

@@ -244,15 +244,13 @@ WITH r AS (
   FROM access_reports
 ),
 latest AS (
-  SELECT label_id,
-         arg_max(neighborhood, (agree_count IS NOT NULL, coalesce(agree_count, 0),
-                                disagree_count IS NOT NULL, coalesce(disagree_count, 0))) AS neighborhood,
-         arg_max(label_type, (agree_count IS NOT NULL, coalesce(agree_count, 0),
-                              disagree_count IS NOT NULL, coalesce(disagree_count, 0))) AS label_type,
-         max(coalesce(agree_count, 0)) AS agree, max_by(coalesce(disagree_count, 0),
-             (agree_count IS NOT NULL, coalesce(agree_count, 0), disagree_count IS NOT NULL,
-              coalesce(disagree_count, 0))) AS disagree
-  FROM r GROUP BY label_id
+  SELECT label_id, x.neighborhood AS neighborhood, x.label_type AS label_type,
+         coalesce(x.agree, 0) AS agree, coalesce(x.disagree, 0) AS disagree
+  FROM (SELECT label_id,
+               arg_max({{'neighborhood': neighborhood, 'label_type': label_type, 'agree': agree_count, 'disagree': disagree_count}},
+                       (agree_count IS NOT NULL, coalesce(agree_count, 0), disagree_count IS NOT NULL,
+                        coalesce(disagree_count, 0), coalesce(neighborhood, ''), coalesce(label_type, ''))) AS x
+        FROM r GROUP BY label_id)
 ),
 g AS (
   SELECT lower({_strip('neighborhood')}) AS name_norm, label_type, count(*) AS reports,

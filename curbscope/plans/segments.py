@@ -81,4 +81,7 @@ def fitted_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Areas and plain measure means per segment of the area summary."""
     from .areas import area_summary
 
-    return S.segment_profiles(area_summary(spark, root))
+    areas = area_summary(spark, root)
+    names = areas.groupBy("neighborhood_cluster").agg(F.array_sort(F.collect_list("neighborhood")).alias("neighborhoods"))
+    found = names.join(S.segment_profiles(areas), "neighborhood_cluster")
+    return found.select("neighborhood_cluster", "neighborhoods", *[c for c in found.columns if c not in names.columns])

@@ -19,23 +19,24 @@ BROADCAST_ROW_LIMIT = 200_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and resumable stage tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. When it is unset and the
+    It is the cluster's ``spark.checkpoint.dir``, the same for every application,
+    so a restarted job finds its stages there. When it is unset and the
     session runs in local mode, a fresh local folder is taken and registered;
     on a cluster an unset directory is an error, since a machine-local folder
     would not survive the loss of an executor.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")  # getCheckpointDir() names a folder that only this application knows
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir must name a shared folder for this job"
-                )
-            root = tempfile.mkdtemp(prefix="curbscope-ckpt-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for this job")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="curbscope-ckpt-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

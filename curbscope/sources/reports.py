@@ -111,6 +111,8 @@ def read_report_csv(spark: SparkSession, path: str, header: list[str]) -> DataFr
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .csv(path)
     )
     df = rename_columns(raw)

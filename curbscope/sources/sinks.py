@@ -32,4 +32,4 @@ def write_delimited(df: DataFrame, path: str, order_by: list[str] | None = None)
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_delimited`` with a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(multiLine=True, **_CSV_OPTIONS).csv(path)
