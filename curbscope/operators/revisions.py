@@ -37,13 +37,16 @@ def normalized_action() -> F.Column:
     return F.when(a == "remove", F.lit("delete")).otherwise(a)
 
 
-def valid_revisions(revisions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Distinct revisions with a known action and an existing report, with
-    ``act`` ('update' or 'delete') and an ordering key ``pos``."""
-    ids = reports.select("label_id").distinct()
+def known_actions(revisions: DataFrame) -> DataFrame:
+    """Distinct revisions with a known action, with ``act`` ('update' or
+    'delete') and an ordering key ``pos``."""
     d = revisions.distinct().withColumn("act", normalized_action())
-    d = d.where(F.col("act").isin("update", "delete")).join(ids, "label_id", "left_semi")
-    return d.withColumn("pos", F.struct("revised_at", "revision_id"))
+    return d.where(F.col("act").isin("update", "delete")).withColumn("pos", F.struct("revised_at", "revision_id"))
+
+
+def valid_revisions(revisions: DataFrame, reports: DataFrame) -> DataFrame:
+    """The revisions with a known action whose report exists."""
+    return known_actions(revisions).join(reports.select("label_id").distinct(), "label_id", "left_semi")
 
 
 def revision_state(valid: DataFrame) -> DataFrame:
@@ -64,14 +67,11 @@ def revision_state(valid: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(raw_reports: DataFrame, revisions: DataFrame, keep_all_columns: bool = False) -> DataFrame:
-    """Current state of every report not deleted: its latest export with the
-    revised fields replaced. Both sides are keyed by ``label_id``, so the
-    join reuses the aggregations' partitioning."""
-    base = latest_exports(raw_reports)
-    state = revision_state(valid_revisions(revisions, raw_reports))
-    j = base.join(state, "label_id", "left").where(F.col("deleted").isNull())
-    cur = j.withColumns(
+def revised(latest: DataFrame, state: DataFrame) -> DataFrame:
+    """``latest`` (one row per report) with the revised fields of ``state``
+    replaced and deleted reports left out. States of unknown reports have no effect."""
+    kept = latest.join(state, "label_id", "left").where(F.col("deleted").isNull())
+    return kept.withColumns(
         {
             "severity": F.coalesce("new_severity", "severity"),
             "is_temporary": F.coalesce("new_is_temporary", "is_temporary"),
@@ -79,6 +79,13 @@ def apply_revisions(raw_reports: DataFrame, revisions: DataFrame, keep_all_colum
             "revision_count": F.coalesce("revision_count", F.lit(0).cast("long")),
         }
     )
+
+
+def apply_revisions(raw_reports: DataFrame, revisions: DataFrame, keep_all_columns: bool = False) -> DataFrame:
+    """Current state of every report not deleted: its latest export with the
+    revised fields replaced. Both sides are keyed by ``label_id``, so the
+    join reuses the aggregations' partitioning."""
+    cur = revised(latest_exports(raw_reports), revision_state(valid_revisions(revisions, raw_reports)))
     if keep_all_columns:
         return cur.select(*raw_reports.columns, "revision_count", "last_revised_at")
     return cur.select(*STATE_COLUMNS)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import checkpoint_root
 from .areas import area_context
 
 BASE_FEATURES = (
@@ -113,21 +114,15 @@ def exact_split(df: DataFrame, fraction: float = 0.2, seed: int = 42, name: str
     """
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    chunks = grouped.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_m") - 1) / _CHUNK)))
+    first = grouped.select(*cols, F.lit(0).cast("long").alias("_copy"))
+    chunks = grouped.where("_m > 1").withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_m") - 2) / _CHUNK)))
     )
-    nparts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    copies = chunks.repartition(nparts).withColumn(
-        "_copy",
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * _CHUNK,
-                F.least(F.col("_m"), (F.col("_chunk") + 1) * _CHUNK) - 1,
-            )
-        ),
-    ).drop("_m", "_chunk")
+    more = F.sequence(F.col("_chunk") * _CHUNK + 1, F.least(F.col("_m") - 1, (F.col("_chunk") + 1) * _CHUNK))
+    copies = first.unionByName(chunks.hint("rebalance").select(*cols, F.explode(more).alias("_copy")))
     keyed = copies.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col("_copy")))
-    keyed = keyed.withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT)).persist()
+    checkpoint_root(df.sparkSession)
+    keyed = keyed.withColumn("_b", F.shiftright("_h", _BUCKET_SHIFT)).checkpoint()
     n = keyed.count()
     n_test = int(math.ceil(fraction * n))
     if n_test == 0:

@@ -18,18 +18,20 @@ from ..session import output_root, write_table
 from ..sources import catalog
 from ..sources.reports import normalize_reports
 from ..operators.cleaning import clean_issues
+from ..streaming import tables
 from . import context
 from .areas import build_summary
 
 
 def apply_report_revisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Current state of every report after all edits and removals; the state
-    table and the quarantine of ignored edits are written."""
+    """Current state of every report after all edits and removals. The state table
+    gets an upsert of what changed since the last run; ignored edits are written
+    to a quarantine table."""
     raw = catalog.raw_reports(spark, root)
     rev = catalog.revisions(spark, root)
     base = out or f"{output_root(spark, root)}/current_reports"
     write_table(R.revision_quarantine(rev, raw), f"{base}/quarantine")
-    return write_table(R.apply_revisions(raw, rev), f"{base}/state")
+    return tables.replace_rows(R.apply_revisions(raw, rev), f"{base}/state", "label_id").select(*R.STATE_COLUMNS)
 
 
 def revision_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

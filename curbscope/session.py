@@ -59,7 +59,8 @@ def fingerprint(*parts: object) -> str:
     return h.hexdigest()[:16]
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as its own object."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +69,7 @@ def _jvm_fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (local, HDFS, S3...)."""
-    fs, p = _jvm_fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 

@@ -11,8 +11,8 @@ runs); otherwise the job runs until stopped, one micro-batch per interval.
   clean-issue table; rejected rows go to a quarantine table with a reason.
 * ``start_area_totals``: running per-area totals of clean issues, updated in
   place in a keyed table.
-* ``start_revision_feed``: apply the revision feed to the current-state
-  table of the reports, by idempotent upsert of the touched reports.
+* ``start_revision_feed``: keep the revised fields of every report, by idempotent
+  upsert of the touched reports; with the base they give the current state.
 * ``start_hotspot_refresh``: keep the hotspot labels of all reports received
   so far, replacing the labelled table after each batch.
 """
@@ -33,6 +33,8 @@ from ..sources.revisions import REVISION_SCHEMA
 from . import tables
 
 AREA_TOTAL_COLUMNS = ("neighborhood", "issues", "avg_severity", "temp_issue_ratio", "last_created")
+BASE_COLUMNS = ("label_id", "severity", "is_temporary", "label_type", "neighborhood")
+COMPACT_EVERY = 100
 HOTSPOT_COLUMNS = ("label_id", "longitude", "latitude", "issue_cluster", "role")
 
 
@@ -47,6 +49,14 @@ def _trigger(writer, trigger_once: bool, interval: str):
     return writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=interval)
 
 
+def _keep(rows: DataFrame, table: str, key: str, batch_id: int) -> None:
+    """Upsert a micro-batch. Now and then the table is compacted, so that readers
+    never face more than COMPACT_EVERY small batches."""
+    tables.upsert(rows, table, batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        tables.compact(rows.sparkSession, table, key)
+
+
 # -- intake ------------------------------------------------------------------------
 
 
@@ -116,7 +126,6 @@ def start_area_totals(
     files_per_trigger: int | None = None,
     trigger_once: bool = True,
     interval: str = "1 minute",
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Running totals per area, in update mode: each micro-batch emits the
     new totals of the areas it touched, which are upserted into ``table``.
@@ -129,14 +138,14 @@ def start_area_totals(
     totals = area_totals(C.clean_issues(_stream(spark, landing, REPORT_SCHEMA, files_per_trigger)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tables.upsert(batch, table, "neighborhood", buckets)
+        _keep(batch, table, "neighborhood", batch_id)
 
     w = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, trigger_once, interval).start()
 
 
 def read_area_totals(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table).select(*AREA_TOTAL_COLUMNS)
+    return tables.read_keyed(spark, table, "neighborhood").select(*AREA_TOTAL_COLUMNS)
 
 
 # -- revision feed ----------------------------------------------------------------
@@ -151,57 +160,39 @@ def start_revision_feed(
     files_per_trigger: int | None = None,
     trigger_once: bool = True,
     interval: str = "1 minute",
-    buckets: int = tables.DEFAULT_BUCKETS,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the reports with every revision received so
-    far applied.
-
-    The base (each report's latest export) is written once as the initial
-    state. Revisions are deduplicated (exact repeats), checked (action and
-    known report, by a stream-static semi join) and folded per report into
-    order statistics: last non-null value of each field by (revised_at,
-    revision_id), first delete, count and latest time. These are
-    independent of arrival order, so a late edit takes its place. Each
-    micro-batch upserts the touched reports, recomputed from the base and
-    their folded revisions; a delete leaves a tombstone.
+    """Keep ``table`` so that ``read_current_reports`` gives the reports with
+    every revision received so far applied.
+
+    The base (each report's latest export) is written once, beside the table.
+    Revisions are deduplicated (exact repeats), checked for their action and folded
+    per report into order statistics: last non-null value of each field by
+    (revised_at, revision_id), first delete, count and latest time. These are
+    independent of arrival order, so a late edit takes its place. A micro-batch
+    writes the folded revisions of the reports it touches and reads nothing else:
+    base and revisions meet only when the current state is read.
     """
     tables.prepare_session(spark)
-    base_path = f"{table.rstrip('/')}_base"
+    base_path = _base_path(table)
     if not committed(spark, base_path):
-        base = latest_exports(reports).select(
-            "label_id", "severity", "is_temporary", "label_type", "neighborhood"
-        )
-        write_table(base.repartition(F.col("label_id")), base_path)
-    base = spark.read.parquet(base_path)
-    if not committed(spark, table):
-        init = base.withColumns(
-            {"revision_count": F.lit(0).cast("long"), "last_revised_at": F.lit(None).cast("timestamp")}
-        )
-        tables.upsert(init, table, "label_id", buckets)
-
-    feed = _stream(spark, landing, REVISION_SCHEMA, files_per_trigger)
-    folded = R.revision_state(R.valid_revisions(feed, base))
+        write_table(latest_exports(reports.select(*BASE_COLUMNS, "agree_count", "disagree_count")).select(*BASE_COLUMNS), base_path)
+    folded = R.revision_state(R.known_actions(_stream(spark, landing, REVISION_SCHEMA, files_per_trigger)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        j = batch.join(base, "label_id")
-        rows = j.select(
-            "label_id",
-            F.coalesce("new_severity", "severity").alias("severity"),
-            F.coalesce("new_is_temporary", "is_temporary").alias("is_temporary"),
-            F.coalesce("new_label_type", "label_type").alias("label_type"),
-            "neighborhood",
-            "revision_count",
-            "last_revised_at",
-            F.col("deleted").isNotNull().alias(tables.TOMBSTONE),
-        )
-        tables.upsert(rows, table, "label_id", buckets)
+        _keep(batch, table, "label_id", batch_id)
 
     w = folded.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(w, trigger_once, interval).start()
 
 
+def _base_path(table: str) -> str:
+    return f"{table.rstrip('/')}_base"
+
+
 def read_current_reports(spark: SparkSession, table: str) -> DataFrame:
-    return tables.read_keyed(spark, table).select(*R.STATE_COLUMNS)
+    """The current state of all reports kept by the revision feed job."""
+    state = tables.read_keyed(spark, table, "label_id")
+    return R.revised(spark.read.parquet(_base_path(table)), state).select(*R.STATE_COLUMNS)
 
 
 # -- hotspot refresh -----------------------------------------------------------------

@@ -1,30 +1,29 @@
 """Durable tables that streaming jobs keep up to date.
 
-Plain parquet folders on shared storage, written so that re-running a
-micro-batch (after a restart or a lost executor) leaves the same result:
+Plain parquet folders on shared storage. What is written is never changed, so a
+job that breaks off at any point loses nothing:
 
-* a keyed table is split into hash buckets of its key; an upsert rewrites
-  only the buckets its rows fall in (dynamic partition overwrite), and rows
-  removed by an upsert stay as tombstones, so a bucket is never emptied and
-  every reader filters them out;
+* a keyed table is a series of batches, each with the new rows of the keys it
+  touched. Readers take the newest row of each key. ``compact`` writes all live
+  rows as one whole version, and readers start from there;
 * a replaced table is written as a new numbered version folder; readers
   take the highest complete one.
+
+Batches and versions older than the newest whole one are never read again. Clear
+them by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, committed, path_exists
+from ..session import checkpoint_root, committed, file_system, path_exists
 
-BUCKET = "_bucket"
 TOMBSTONE = "_removed"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+CHANGES, WHOLE = "changes", "whole"
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -41,41 +40,75 @@ def prepare_session(spark: SparkSession) -> None:
         )
 
 
-def upsert(updates: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Replace the rows of ``path`` whose ``key`` occurs in ``updates`` by
-    the update rows; update rows with ``_removed`` true mark the key as
-    gone. Idempotent: applying the same updates twice gives the same table.
+def _batches(spark: SparkSession, path: str, kind: str) -> dict[int, str]:
+    """The folder of every completely written batch. A write that broke off has
+    no ``_SUCCESS`` and doesn't count."""
+    fs, pattern = file_system(spark, f"{path.rstrip('/')}/{kind}/batch=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        found.setdefault(int(attempt.getParent().getName().split("=")[1]), attempt.toString())
+    return found
+
+
+def _write(rows: DataFrame, path: str, kind: str, batch: int) -> None:
+    if batch not in _batches(rows.sparkSession, path, kind):
+        rows.write.parquet(f"{path.rstrip('/')}/{kind}/batch={batch}/attempt={uuid.uuid4().hex}")
+
 
-    Only the touched buckets are read and rewritten. The merged rows are
-    checkpointed to the shared checkpoint folder before the write, so the
-    overwrite never reads the files it replaces.
-    """
-    spark = updates.sparkSession
+def upsert(updates: DataFrame, path: str, batch: int) -> None:
+    """Add the new rows of some keys (each key once) to the keyed table ``path``;
+    ``_removed`` true marks a key as gone. Only these rows are written. A batch
+    that is already complete is left as it is, so a replay changes nothing."""
     if TOMBSTONE not in updates.columns:
         updates = updates.withColumn(TOMBSTONE, F.lit(False))
-    updates = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    if not committed(spark, path):
-        updates.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    # The touched bucket numbers are at most ``buckets`` small integers.
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    kept = existing.join(updates.select(key), key, "left_anti")
-    merged = kept.unionByName(updates.select(*existing.columns)).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The live rows of a keyed table, without bucket and tombstone."""
-    df = spark.read.parquet(path)
-    return df.where(~F.col(TOMBSTONE)).drop(TOMBSTONE, BUCKET)
+    _write(updates, path, CHANGES, batch)
+
+
+def _newest(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The newest row of every key, gone ones included."""
+    whole, changes = _batches(spark, path, WHOLE), _batches(spark, path, CHANGES)
+    start = max(whole, default=-1)
+    newer = [folder for batch, folder in changes.items() if batch > start]
+    if not whole and not newer:
+        raise FileNotFoundError(f"no complete batch under {path}")
+    if whole:
+        base = spark.read.parquet(whole[start])
+        if not newer:
+            return base
+    rows = spark.read.option("basePath", f"{path.rstrip('/')}/{CHANGES}").parquet(*newer)
+    columns = [c for c in rows.columns if c not in ("batch", "attempt")]
+    rows = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    rows = rows.select("row.*")
+    if not whole:
+        return rows
+    touched = rows.select(F.col(key).alias("_key"))
+    return base.join(touched, base[key].eqNullSafe(touched["_key"]), "left_anti").unionByName(rows)
+
+
+def read_keyed(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """The live rows of a keyed table."""
+    return _newest(spark, path, key).where(~F.col(TOMBSTONE)).drop(TOMBSTONE)
+
+
+def compact(spark: SparkSession, path: str, key: str) -> None:
+    """Write the live rows of a keyed table as one whole version."""
+    last = max(_batches(spark, path, CHANGES), default=-1)
+    if last >= 0:
+        _write(_newest(spark, path, key).where(~F.col(TOMBSTONE)), path, WHOLE, last)
+
+
+def replace_rows(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Make a keyed table hold exactly ``rows`` (each key once), by an upsert of
+    those that are new or differ and of the keys that are gone. Returns the table."""
+    spark = rows.sparkSession
+    written = _batches(spark, path, CHANGES)
+    if written:
+        old, now = read_keyed(spark, path, key), rows.select(F.col(key).alias("_key"))
+        gone = old.join(now, old[key].eqNullSafe(now["_key"]), "left_anti").withColumn(TOMBSTONE, F.lit(True))
+        rows = rows.subtract(old.select(rows.columns)).withColumn(TOMBSTONE, F.lit(False)).unionByName(gone)
+    upsert(rows, path, max(written, default=-1) + 1)
+    return read_keyed(spark, path, key)
 
 
 def version_path(path: str, version: int) -> str:
@@ -92,12 +125,9 @@ def latest_version(spark: SparkSession, path: str) -> int | None:
     """The highest complete version of a replaced table, or None."""
     if not path_exists(spark, path):
         return None
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, folder = file_system(spark, path)
     best = None
-    for st in fs.listStatus(p):
+    for st in fs.listStatus(folder):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("version="):
             v = int(name.split("=", 1)[1])

@@ -5,14 +5,17 @@ for the tests."""
 from __future__ import annotations
 
 import datetime as dt
+import math
+import os
 
 from pyspark.sql import functions as F
 
 from curbscope.operators import cleaning as C
 from curbscope.operators import revisions as R
+from curbscope.operators.severity import exact_split
 from curbscope.sources.reports import REPORT_SCHEMA
 from curbscope.sources.revisions import REVISION_SCHEMA
-from curbscope.streaming import streams
+from curbscope.streaming import streams, tables
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -138,3 +141,41 @@ def test_intake_and_area_totals_after_restart(spark, scratch):
     want_totals = {r["neighborhood"]: tuple(r)[1:] for r in streams.area_totals(clean).collect()}
     assert totals == want_totals
     assert totals["Alpha"][0] == 3  # repeats count in the running totals
+
+
+def test_keyed_table_survives_a_broken_write(spark, scratch):
+    table, names = f"{scratch}/table", "id long, name string"
+    tables.upsert(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], names), table, 0)
+    second = spark.createDataFrame([(2, "new"), (3, "d")], names)
+    second.withColumn(tables.TOMBSTONE, F.lit(False)).write.parquet(f"{table}/changes/batch=1/attempt=broken")
+    os.remove(f"{table}/changes/batch=1/attempt=broken/_SUCCESS")  # as if the job had died before the end
+    read = lambda: sorted(map(tuple, tables.read_keyed(spark, table, "id").collect()), key=str)
+    assert read() == [(1, "a"), (2, "b"), (None, "c")]
+    for _ in range(2):  # a replay, and one more
+        tables.upsert(second, table, 1)
+        assert read() == [(1, "a"), (2, "new"), (3, "d"), (None, "c")]
+    assert spark.read.parquet(f"{table}/changes/batch=1").count() == 4  # the broken attempt and one whole, no other rows
+    tables.compact(spark, table, "id")
+    gone = spark.createDataFrame([(1, None, True), (None, "e", False)], f"{names}, {tables.TOMBSTONE} boolean")
+    tables.upsert(gone, table, 2)
+    assert read() == [(2, "new"), (3, "d"), (None, "e")]
+
+
+def test_replaced_rows_write_only_what_differs(spark, scratch):
+    names = "id long, name string"
+    tables.replace_rows(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], names), f"{scratch}/t", "id")
+    got = tables.replace_rows(spark.createDataFrame([(1, "a"), (3, "c"), (4, "d")], names), f"{scratch}/t", "id")
+    assert sorted(map(tuple, got.collect())) == [(1, "a"), (3, "c"), (4, "d")]
+    assert {r.id for r in spark.read.parquet(f"{scratch}/t/changes/batch=1").collect()} == {2, 3, 4}
+
+
+def test_split_does_not_depend_on_partitioning(spark):
+    rows = [(i, f"area {i % 7}", (i % 50) / 10 + 0.1) for i in range(2000)] + [(1, "area 1", 0.2)] * 9001
+    issues = spark.createDataFrame(rows, "label_id long, neighborhood string, severity_num double")
+    drawn = []
+    for parts in (3, 11):
+        split = exact_split(issues.repartition(parts))
+        drawn.append(sorted(tuple(r) for r in split.where("split = 'test'").collect()))
+        assert split.count() == len(rows)
+    assert drawn[0] == drawn[1] and len(drawn[0]) == math.ceil(0.2 * len(rows))
+    assert 1500 < sum(r[0] == 1 for r in drawn[0]) < 2100  # copies are drawn one by one
