@@ -121,6 +121,14 @@ def test_secrets(spark):
     assert clean[2] is None and clean[4] == rows[4][1]
 
 
+def test_random_key_after_an_equals_sign(spark):
+    # a key made up for this test, after names that no pattern knows
+    key = "q7Zt0VxK2mPdR9sLwB4nYc8HfJ3gTa6UeXi1oM5vD-kQzWbN"
+    rows = [(i, f"{name}={key}") for i, name in enumerate(("private_key", "AccountKey", "https://example.org/?sig"))]
+    found = secrets.redact_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text.replace(key, "[SECRET]") for i, text in rows}
+
+
 def test_packing_covers_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 
