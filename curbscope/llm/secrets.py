@@ -5,8 +5,9 @@ long token is tested for randomness. Its encoding is inferred from its letters,
 and three tests compare it with even draws from that alphabet: chi-squared
 uniformity, runs above and below the alphabet's middle, and serial correlation.
 A token that none of them rejects is a secret unless ordinary text of its length
-could look as even. That chance is computed for the token's length, and within
-each length class the false discoveries are held under a set share.
+could look the same: as even and, in encodings of one case, with letters and digits
+as mixed. That chance is computed for each token, and within each encoding and
+length class the false discoveries are held under a set share.
 
 Everything is made of column expressions. Offsets count code points.
 """
@@ -34,6 +35,10 @@ ENCODINGS = (
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.066),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.066),
 )
+#: Ordinary tokens of one case are words and numbers in a row. The chance that such a token
+#: goes on with another change between letters and digits; random ones change all the time.
+CHANGE = 0.2
+CHANGES = "[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])"
 LEAST_P = 0.001
 FALSE_SHARE = 0.01
 BINS = 400
@@ -66,12 +71,16 @@ def _below(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """(random, p) of a token: whether the three tests leave it random, and the
-    chance that ordinary text of its length and encoding is as even."""
+    """(random, p, encoding) of a token: whether the three tests leave it random, the
+    chance that an ordinary token of its length fits the encoding as evenly, and the
+    encoding's place in ENCODINGS."""
     written = F.lit(None)
-    for alphabet, coincidence in reversed(ENCODINGS):
+    for place, (alphabet, coincidence) in reversed([*enumerate(ENCODINGS)]):
         fits = F.translate(token, alphabet, "") == ""
-        written = F.when(fits, F.struct(F.lit(alphabet).alias("letters"), F.lit(coincidence).alias("equal"))).otherwise(written)
+        one_case = place < len(ENCODINGS) - 1
+        mixed = F.pow(F.lit(CHANGE), F.regexp_count(token, F.lit(CHANGES))) if one_case else F.lit(1.0)
+        encoding = (F.lit(alphabet).alias("letters"), F.lit(coincidence).alias("equal"), mixed.alias("mixed"), F.lit(place).alias("encoding"))
+        written = F.when(fits, F.struct(*encoding)).otherwise(written)
 
     def battery(x: Column) -> Column:
         """Of (places, squares, k, equal): each letter's place in the alphabet, and the sum of squared letter counts."""
@@ -94,7 +103,10 @@ def randomness(token: Column) -> Column:
         excess = k * x["equal"] - 1  # by which ordinary text raises chi for each letter
         z_text = (chi - (k - 1) - n * excess) / F.sqrt(2 * (k - 1) + 4 * n * excess)
         worst = F.greatest(z_chi, F.abs(z_runs), F.abs(z_serial))
-        return F.struct((_below(-worst) >= LEAST_P).alias("random"), _below(z_text).alias("p"))
+        both = _below(z_text) * x["mixed"]
+        # the chance that two independent chances have so small a product
+        p = F.when(x["mixed"] < 1, both * (1 - F.log(both))).otherwise(both)
+        return F.struct((_below(-worst) >= LEAST_P).alias("random"), p.alias("p"), x["encoding"].alias("encoding"))
 
     letters = F.split(token, "")
     squares = F.aggregate(
@@ -105,6 +117,7 @@ def randomness(token: Column) -> Column:
         lambda w: F.struct(
             F.transform(letters, lambda c: F.instr(w["letters"], c) - 1).alias("places"),
             squares.alias("squares"), F.length(w["letters"]).alias("k"), w["equal"].alias("equal"),
+            w["mixed"].alias("mixed"), w["encoding"].alias("encoding"),
         ),
     )
     return bind(measured, battery)
@@ -138,22 +151,26 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         tested,
         lambda x: F.struct(
             x["start"].alias("start"), x["end"].alias("end"), length_class(x).alias("length"),
-            place(x).alias("bin"), x["test"]["random"].alias("random"),
+            x["test"]["encoding"].alias("encoding"), place(x).alias("bin"), x["test"]["random"].alias("random"),
         ),
     )
     rows = stages.keep(rows.select(*documents.columns, "_base", tested.alias("_tested")), "spans")
 
-    # In each length class, the highest chance at which false discoveries stay a small share: a table of bins, not tokens.
-    counts = rows.select(F.explode("_tested").alias("x")).groupBy("x.length", "x.bin").agg(
+    # For each encoding and length class, the highest chance at which false discoveries stay a small share: a table of
+    # bins, not tokens. Any token of the length could have fitted the encoding by chance, so all of them count.
+    counts = rows.select(F.explode("_tested").alias("x")).groupBy("x.length", "x.encoding", "x.bin").agg(
         F.count("*").alias("tokens"), F.count_if("x.random").alias("found")
     )
-    counts = counts.groupBy("length").agg(F.collect_list(F.struct("bin", "tokens", "found")).alias("bins"), F.sum("tokens").alias("all"))
-    kept = lambda b: F.aggregate(F.filter("bins", lambda x: x["bin"] >= b["bin"]), F.lit(0).cast("long"), lambda t, x: t + x["found"])
+    counts = counts.groupBy("length").agg(F.collect_list(F.struct("encoding", "bin", "found")).alias("bins"), F.sum("tokens").alias("all"))
+    kept = lambda b: F.aggregate(
+        F.filter("bins", lambda x: (x["encoding"] == b["encoding"]) & (x["bin"] >= b["bin"])), F.lit(0).cast("long"), lambda t, x: t + x["found"]
+    )
     fine = F.filter("bins", lambda b: F.col("all") * F.pow(F.lit(10.0), -b["bin"] / 10) <= FALSE_SHARE * kept(b))
-    limits = counts.select("length", F.array_min(F.transform(fine, lambda b: b["bin"])).alias("bin")).filter("bin is not null")
-    limits = limits.agg(F.map_from_entries(F.collect_list(F.struct("length", "bin"))).alias("_limits"))
+    limits = counts.select("length", F.explode(fine).alias("b")).groupBy("length", "b.encoding").agg(F.min("b.bin").alias("bin"))
+    limits = limits.agg(F.map_from_entries(F.collect_list(F.struct(F.struct("length", "encoding"), "bin"))).alias("_limits"))
 
-    found = F.filter("_tested", lambda x: x["random"] & (x["bin"] >= F.coalesce(F.element_at("_limits", x["length"]), F.lit(BINS + 1))))
+    limit = lambda x: F.element_at("_limits", F.struct(x["length"].alias("length"), x["encoding"].alias("encoding")))
+    found = F.filter("_tested", lambda x: x["random"] & (x["bin"] >= F.coalesce(limit(x), F.lit(BINS + 1))))
     found = F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.lit(4).alias("kind")))
     secrets = F.array_sort(F.concat("_base", found), order)
     return rows.crossJoin(F.broadcast(limits)).select(*documents.columns, secrets.alias("secrets"))

@@ -129,6 +129,24 @@ def test_random_key_after_an_equals_sign(spark):
     assert {r.doc_id: r.text for r in found} == {i: text.replace(key, "[SECRET]") for i, text in rows}
 
 
+def test_random_keys_of_every_encoding(spark):
+    # keys and ordinary tokens made up for this test
+    rng, rows = random.Random(8), []
+    word = lambda: "".join(rng.choice("eeeettaaooiinnsshrrdlucmfwygpbvk") for _ in range(rng.randint(3, 9)))
+    for i in range(3000):
+        words = [word() for _ in range(8)]
+        number = str(rng.randrange(10**25, 10**26))
+        kinds = ("/".join(words), "_".join(words), "".join(words).upper(), number, f"{''.join(words[:5])}{i}".upper())
+        rows.append((i, rng.choice(kinds)[:40]))
+    alphabets = ("0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/")
+    keys = {(k, n, i): "".join(rng.choice(letters) for _ in range(n)) for k, letters in enumerate(alphabets) for n in (32, 40) for i in range(20)}
+    rows += [(5000 + i, f"key {key} end") for i, key in enumerate(keys.values())]
+    found = {r.doc_id for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.secrets}
+    by_kind = Counter(name[:2] for i, name in enumerate(keys) if 5000 + i in found)
+    assert len(by_kind) == 6 and min(by_kind.values()) >= 18, by_kind
+    assert sum(i < 5000 for i in found) <= 2
+
+
 def test_packing_covers_every_token_once(documents, texts):
     from tokenizers import Tokenizer
 
