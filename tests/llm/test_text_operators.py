@@ -41,7 +41,7 @@ def texts() -> list[tuple]:
             for _ in range(rng.randint(0, 4)):
                 changed[rng.randrange(len(changed))] = sentence(rng, 1)
             rows.append(" ".join(changed).upper() if i % 2 else "\t".join(changed))
-    rows += ["", None, "  \n", "one", "ONE", "two words", "a b c", sentence(rng, 8000), "été 你好 \U0001f600"]
+    rows += ["", None, "  \n", "one", "ONE", "two words", "a b c", "one  <|endoftext|> two<|endoftext|>\n", sentence(rng, 8000), "été 你好 \U0001f600"]
     out = [(i, t, f"s{i % 3}" if i % 5 else None, "x") for i, t in enumerate(rows)]
     return [*out, out[3], out[-1], (None, rows[0], None, None)]
 
