@@ -45,13 +45,14 @@ MARKUP = re.compile(
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
-Segment = tuple[str, str]  # a tag and "", or "" and text
+Segment = tuple[str, str]  # a tag and "", or "" and text; both are empty where a hidden block stood
 
 
 def segments(page: str) -> list[Segment]:
     """Tags and texts in page order. A tag is its name, "/" before it if it
-    closes. Text in page furniture is left out; an element of that kind that is
-    never closed ends where an article or the page's main part begins."""
+    closes. Page furniture is left out with its tags, so that it doesn't part the text
+    around it; an element of that kind that is never closed ends where an article
+    or the page's main part begins or ends."""
     out, at = [], 0
     hidden: list[str] = []
 
@@ -65,14 +66,17 @@ def segments(page: str) -> list[Segment]:
         if not m[3]:
             continue
         name = m[3].lower()
-        out.append((m[2] + name, ""))
-        if m[2]:
-            if name in hidden:
-                del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
-        elif name in ("article", "main"):
+        if name in ("article", "main"):
             hidden.clear()
-        elif name not in VOID and (name in HIDDEN or name in hidden or _is_furniture(m[4])):
+        elif m[2] and name in hidden:
+            del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+            continue
+        elif not m[2] and name not in VOID and (name in HIDDEN or name in hidden or _is_furniture(m[4])):
+            if not hidden and name not in INLINE:
+                out.append(("", ""))
             hidden.append(name)
+        if not hidden:
+            out.append((m[2] + name, ""))
     text(len(page))
     return out
 

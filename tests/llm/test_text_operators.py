@@ -248,6 +248,18 @@ def test_page_text(spark):
     assert got == {0: f"Head & tail\n{'word ' * 20}bold end\nLast one", 1: "", 2: "", 3: "", 4: "no tags"}
 
 
+def test_article_around_a_hidden_block():
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Other story {i}</a></li>" for i in range(6)) + "</ul>"
+    page = lambda inside: (
+        f"<nav>{links}</nav><article><h1>Short head</h1><p>A lead of few words</p>{inside}<p>{'word ' * 90}</p></article>"
+        f"<div>Elsewhere</div>{links}<footer>About us</footer>"
+    )
+    costs = page_text.learn_costs([page_text.article_label(page(""))])
+    want = f"Short head\nA lead of few words\n{('word ' * 90).strip()}"
+    for inside in ("", f"<aside>{links}</aside>", f"<div class='related'><div>{links}</div></div>"):
+        assert page_text.main_text(page(inside), costs) == want
+
+
 def test_templates():
     render = lambda source, **names: list(compile_template(source)(**names))
     assert render("a{{ 'b' + 'c'|upper }}{% if 'x' == 'y' %}no{% elif n %}yes{% else %}none{% endif %}", n=1) == [("abC", False), ("yes", False)]
