@@ -37,6 +37,7 @@ FURNITURE = frozenset(
     "notice popup promo related share sidebar social sponsored subscribe toolbar widget".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+NEVER_HIDDEN = VOID | {"html", "body"}
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -52,13 +53,33 @@ def segments(page: str) -> list[Segment]:
     """Tags and texts in page order. A tag is its name, "/" before it if it
     closes. Page furniture is left out with its tags, so that it doesn't part the text
     around it; an element of that kind that is never closed ends where an article
-    or the page's main part begins or ends."""
-    out, at = [], 0
+    or the page's main part begins or ends. What would hide most of the page's
+    words is a wrapper and stays, unless it lies outside a marked article or main part."""
+    parts, wrappers = _visible(page, frozenset())
+    return _visible(page, wrappers)[0] if wrappers else parts
+
+
+def _visible(page: str, shown: frozenset[int]) -> tuple[list[Segment], frozenset[int]]:
+    """The segments outside hidden elements, and where those elements start that
+    are wrappers. Elements that start at ``shown`` aren't hidden."""
+    out, at, words = [], 0, 0
     hidden: list[str] = []
+    opened: list[tuple[int, int, str]] = []  # of each hidden element: start, words before it, marked part around it
+    ended: list[tuple[int, int, str]] = []  # start, words inside, marked part around it
+    around, marked = "", Counter()
 
     def text(end: int) -> None:
-        if end > at and not hidden and not page[at:end].isspace():
-            out.append(("", page[at:end]))
+        nonlocal words
+        if end > at and not page[at:end].isspace():
+            n = len(page[at:end].split())
+            words += n
+            if not hidden:
+                out.append(("", page[at:end]))
+                marked[around] += n
+
+    def close(first: int) -> None:
+        ended.extend((start, words - before, part) for start, before, part in opened[first:])
+        del hidden[first:], opened[first:]
 
     for m in MARKUP.finditer(page):
         text(m.start())
@@ -67,18 +88,22 @@ def segments(page: str) -> list[Segment]:
             continue
         name = m[3].lower()
         if name in ("article", "main"):
-            hidden.clear()
+            close(0)
+            around = "" if m[2] else name
         elif m[2] and name in hidden:
-            del hidden[len(hidden) - 1 - hidden[::-1].index(name) :]
+            close(len(hidden) - 1 - hidden[::-1].index(name))
             continue
-        elif not m[2] and name not in VOID and (name in HIDDEN or name in hidden or _is_furniture(m[4])):
+        elif not m[2] and name not in NEVER_HIDDEN and m.start() not in shown and (name in HIDDEN or name in hidden or _is_furniture(m[4])):
             if not hidden and name not in INLINE:
                 out.append(("", ""))
             hidden.append(name)
+            opened.append((m.start(), words, around))
         if not hidden:
             out.append((m[2] + name, ""))
     text(len(page))
-    return out
+    close(0)
+    unmarked = not marked["article"] and not marked["main"]
+    return out, frozenset(start for start, inside, part in ended if 2 * inside > words and (part or unmarked))
 
 
 def _is_furniture(attributes: str) -> bool:

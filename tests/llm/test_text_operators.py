@@ -260,6 +260,22 @@ def test_article_around_a_hidden_block():
         assert page_text.main_text(page(inside), costs) == want
 
 
+def test_wrappers_named_like_furniture():
+    inner = f"<nav><a href='/'>Home</a></nav><div><h1>Head</h1><p>{'word ' * 60}</p></div><div class='sidebar'><p>Other things</p></div>"
+    want = f"Head\n{('word ' * 60).strip()}"
+    pages = (
+        f"<html class='menu'><body class='has-sidebar'>{inner}</body></html>",
+        f"<body><form id='page'>{inner}</form></body>",
+        f"<body><form><div class='content has-sidebar'>{inner}</div></form><footer>About us</footer></body>",
+        f"<body><main><div class='has-sidebar'>{inner}</div></main></body>",
+    )
+    costs = dict.fromkeys(("h1", "/h1", "p", "/p"), -0.1)
+    for page in pages:
+        assert page_text.main_text(page, costs) == want
+    comments = f"<div class='comments'><p>{'reply ' * 200}</p></div>"
+    assert page_text.main_text(f"<body><article><h1>Head</h1><p>{'word ' * 60}</p></article>{comments}</body>", costs) == want
+
+
 def test_templates():
     render = lambda source, **names: list(compile_template(source)(**names))
     assert render("a{{ 'b' + 'c'|upper }}{% if 'x' == 'y' %}no{% elif n %}yes{% else %}none{% endif %}", n=1) == [("abC", False), ("yes", False)]
