@@ -51,14 +51,16 @@ def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     ``documents`` needs doc_id and text, ``items`` item_id and text; both may
     have more columns. Contained means 80 percent of the item's shingles; case,
-    punctuation and white space don't matter. Equal items count as the one with
-    the smallest item_id. Items or documents of fewer than five words, or null,
+    punctuation and white space don't matter. Equal items are compared once,
+    and each of them is in the result. Items or documents of fewer than five words, or null,
     match nothing. Equal rows of ``documents`` give one row.
     """
     stages = Stages(documents.sparkSession, "leaks")
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     items = items.select("item_id", _shingles(_words(F.col("text"))).alias("item_shingles")).filter("item_shingles is not null")
-    items = items.groupBy(F.array_sort("item_shingles").alias("item_shingles")).agg(F.min("item_id").alias("item_id"))
+    items = items.groupBy(F.array_sort("item_shingles").alias("item_shingles")).agg(
+        F.min("item_id").alias("item_id"), F.collect_set("item_id").alias("equal_items")
+    )
     items = items.withColumn("n_item", F.size("item_shingles"))
     items = stages.side(items, "items", 100_000)
 
@@ -74,8 +76,9 @@ def contained_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     same = documents["doc_id"].eqNullSafe(found["doc_id"]) & (documents["text_key"] == found["text_key"])
     texts = documents.join(found, same).select(found["doc_id"], found["text_key"], "item_id", "text").join(items, "item_id")
     shared = F.size(F.array_intersect("item_shingles", _shingles(_words(F.col("text")))))
-    exact = texts.select("doc_id", "text_key", "item_id", shared.alias("n_shared"), "n_item")
-    return exact.filter(100 * F.col("n_shared") >= PERCENT * F.col("n_item")).distinct()
+    exact = texts.select("doc_id", "text_key", "equal_items", shared.alias("n_shared"), "n_item")
+    exact = exact.filter(100 * F.col("n_shared") >= PERCENT * F.col("n_item")).distinct()
+    return exact.select("doc_id", "text_key", F.explode("equal_items").alias("item_id"), "n_shared", "n_item")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

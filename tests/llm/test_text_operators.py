@@ -95,7 +95,7 @@ def test_contained_items(spark, documents, texts):
     items = [(1, item.upper(), "x"), (0, item.replace(" ", ", "), "x"), (2, "few words", "x"), (3, None, "x"), (4, " ".join(changed), "x")]
     got = benchmark_leaks.contained_items(documents, spark.createDataFrame(items, "item_id long, text string, lang string"))
     want = set()
-    for i, text in ((0, item), (4, " ".join(changed))):
+    for i, text in ((0, item), (1, item), (4, " ".join(changed))):
         own = shingles(text, 5)
         want |= {(d, i, len(own & shingles(t, 5))) for d, t, *_ in texts if 100 * len(own & shingles(t, 5)) >= 80 * len(own)}
     assert {(r.doc_id, r.item_id, r.n_shared) for r in got.collect()} == want and len(want) > 3
