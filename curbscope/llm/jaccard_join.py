@@ -33,8 +33,8 @@ BLOCK = 2048
 #: Candidates for each set of a bucket in the first search. Most large groups are one component after it.
 NEAREST = 4
 #: Up to so many groups, an empty group counts as shared. With more, two similar sets share only
-#: empty groups with a chance of less than one in a million.
-FEW_GROUPS = 8
+#: empty groups with a chance of less than one in a million, at 80 percent or more.
+FEW_GROUPS = 14
 #: A task remembers so many sets it has sent groups for; copies of them send none.
 REMEMBERED = 1_000_000
 

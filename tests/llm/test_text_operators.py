@@ -79,6 +79,14 @@ def test_near_copy_groups(documents, texts, words, percent):
     assert Counter(map(tuple, got)) == want
 
 
+def test_similar_sets_that_share_only_empty_groups():
+    # 28 shingles in common and 7 others, all in the first 7 of 9 groups
+    hashes = lambda n, k: [((2 * (i % 7) + 1) * 2**32 // 18 << 32) + 100 * k + i for i in range(n)]
+    common, others = hashes(28, 0), hashes(7, 1)
+    one, two = (np.sort(np.array(common + own, np.uint64)) for own in (others[:3], others[3:]))
+    assert set(jaccard_join.group_keys(one, 80)) & set(jaccard_join.group_keys(two, 80))
+
+
 def test_count_tree_finds_all_that_the_bound_allows():
     rng = np.random.default_rng(2)
     points = rng.poisson(3, (300, jaccard_join.COORDINATES)) + 4 * rng.integers(0, 2, (300, 1))
