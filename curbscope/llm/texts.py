@@ -88,24 +88,35 @@ def chunks(batch: pa.RecordBatch, text: str = "text", limit: int = CHUNK_BYTES)
         start = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and each text's first word (one
-    position more than there are texts)."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends. ``apart`` says which bytes part words; texts do too."""
     if not len(data):
-        return np.zeros(0, U), np.zeros(len(offsets), np.int64)
-    inside = ~IS_SPACE[data]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    inside = ~apart[data]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     before, after = np.empty_like(inside), np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
     after[-1], after[:-1] = False, inside[1:]
     before[edges] = False
     after[edges - 1] = False
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """The hash of the bytes from each start to its end."""
     up, down = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, U)
     np.cumsum((FOLDED_VALUES if fold else BYTE_VALUES)[data] * up[:-1], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U))
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U))
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in order, and each text's first word (one
+    position more than there are texts)."""
+    starts, ends = word_bounds(data, offsets)
+    if not len(starts):
+        return np.zeros(0, U), np.zeros(len(offsets), np.int64)
+    return stretch_hashes(data, starts, ends, fold), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
