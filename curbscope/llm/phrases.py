@@ -29,7 +29,7 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 #: Bits of the bitmap of frequent words.
 BITMAP = 1 << 25
 #: Words that a task counts at once, and words of text for each range of automata.
-AT_ONCE, PER_RANGE = 1 << 21, 1 << 22
+AT_ONCE, PER_RANGE = 1 << 20, 1 << 20
 
 ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -125,11 +125,12 @@ class CountAutomaton:
 
     def dump(self) -> bytes:
         labels = np.unique(np.concatenate([a[1] for a in self.arcs]))
-        return pickle.dumps((labels, [(slim(s), slim(np.searchsorted(labels, x)), slim(w)) for s, x, w in self.arcs]))
+        plain = pickle.dumps((labels, [(slim(s), slim(np.searchsorted(labels, x)), slim(w)) for s, x, w in self.arcs]))
+        return len(plain).to_bytes(8) + pa.compress(plain, "zstd", asbytes=True)
 
     @classmethod
     def load(cls, dumped: bytes) -> CountAutomaton:
-        labels, arcs = pickle.loads(dumped)
+        labels, arcs = pickle.loads(pa.decompress(dumped[8:], int.from_bytes(dumped[:8]), "zstd"))
         return cls([(s.astype(np.int64), labels[x], w.astype(np.int64)) for s, x, w in arcs])
 
 
@@ -196,7 +197,7 @@ def _automata(bitmap, ranges: int, longest: int):
     without a range, the words behind new labels."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, known = np.unpackbits(bitmap.value, bitorder="little").astype(bool), np.zeros(0, U)
+        frequent, known = bitmap.value.ravel(), np.zeros(0, U)
         waiting: list[list[np.ndarray]] = []
 
         def rows(ranges=(), automata=(), labels=(), languages=(), words=()) -> pa.RecordBatch:
@@ -209,7 +210,7 @@ def _automata(bitmap, ranges: int, longest: int):
             waiting.clear()
             start = np.flatnonzero(goes_on)
             at = range_of(labels[start], labels[start + 1], ranges)
-            places = np.searchsorted(known, labels) + 1  # numbers in the order of labels, which sort faster
+            places = np.searchsorted(known, labels).astype(np.int32) + 1  # numbers in the order of labels, which sort faster
             columns, inside = [places[start]], np.ones(len(start), bool)
             for k in range(1, longest):
                 inside = inside & goes_on[np.minimum(start + k - 1, len(labels) - 1)]
@@ -218,17 +219,17 @@ def _automata(bitmap, ranges: int, longest: int):
             columns, at = [c[order] for c in columns], at[order]
             new = np.flatnonzero(changed(at, *columns))
             counts = np.diff(np.append(new, len(order)))
-            names = np.append(U(0), known)
-            columns, at = [names[c[new]] for c in columns], at[new]
-            cuts = [*np.flatnonzero(changed(at)).tolist(), len(at)]
-            parts = [CountAutomaton.of_sorted([c[a:b] for c in columns], counts[a:b]).dump() for a, b in zip(cuts, cuts[1:])]
+            columns, at = [c[new] for c in columns], at[new]
+            cuts, names = [*np.flatnonzero(changed(at)).tolist(), len(at)], np.append(U(0), known)
+            parts = [CountAutomaton.of_sorted([names[c[a:b]] for c in columns], counts[a:b]).dump() for a, b in zip(cuts, cuts[1:])]
             return rows(at[cuts[:-1]], parts)
 
         for batch in (part for whole in batches for part in chunks(whole)):
             data, starts, ends, labels, piece = _labelled(batch)
             if not len(labels):
                 continue
-            kept = frequent[(labels % U(BITMAP)).astype(np.int64)]
+            slot = (labels % U(BITMAP)).astype(np.int32)
+            kept = frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
             unseen, first = np.unique(labels[kept], return_index=True)
             fresh = ~np.isin(unseen, known, assume_unique=True)
             if fresh.any():
