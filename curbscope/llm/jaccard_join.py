@@ -4,15 +4,19 @@ Two documents link when the Jaccard similarity of their shingle sets reaches
 a threshold. No link is lost to a cap, and no group is spelled out pair by pair:
 
 1. Documents with one and the same set become one class.
-2. A set's shingles are hashed into groups, one more than two similar sets can
-   differ in, so at least one group is the same in both. Classes that share
-   a group meet in a bucket.
+2. Shingles are put in one order for all sets, rare ones first. Two similar sets share
+   one of the first shingles of both, as many as they can differ in and one more, so
+   classes that share such a shingle meet in a bucket. Passages that many documents
+   hold come last in the order and make no buckets of their own.
 3. Every class of a bucket is compared with the bucket's first; the links found
    are joined to components.
 4. Buckets that still hold several components are searched with an R-tree over
    vectors of group counts. The summed minima of two vectors bound the overlap
-   from above, for a tree node as for a set. What survives is verified: first
-   each set's nearest candidates, then all that still lie in different components.
+   from above, for a tree node as for a set. What survives is verified at once, and
+   only links that join two components leave the task.
+
+How common a shingle is comes from counters of a fixed number, so shingles share them
+in large corpora. That changes how many sets meet, never which links are found.
 """
 
 from __future__ import annotations
@@ -26,75 +30,106 @@ from pyspark.sql import functions as F
 
 from curbscope.llm.components import connected_components
 from curbscope.llm.stages import Stages
-from curbscope.llm.texts import U, chunks, mix, once, shingle_sets
+from curbscope.llm.texts import U, chunks, mix, shingle_sets
 
 COORDINATES = 256
-BLOCK = 2048
-#: Candidates for each set of a bucket in the first search. Most large groups are one component after it.
-NEAREST = 4
-#: Up to so many groups, an empty group counts as shared. With more, two similar sets share only
-#: empty groups with a chance of less than one in a million, at 80 percent or more.
-FEW_GROUPS = 14
-#: A task remembers so many sets it has sent groups for; copies of them send none.
-REMEMBERED = 1_000_000
-
-
-def size_classes(percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower ends of the set-size classes, each half as large again as the one
-    before, and the number of groups for each. Sets whose larger one lies in a
-    class differ in fewer shingles than the class has groups."""
-    ends = [1]
-    while ends[-1] < 1 << 40:
-        ends.append(ends[-1] * 3 // 2 + 1)
-    lower = np.array(ends)
-    return lower, (100 - percent) * 2 * (lower[1:] - 1) // (100 + percent) + 1
-
-
-def group_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for the content of each group, in the set's own size class and in
-    the next one if a similar set can lie there."""
-    lower, groups = once(("size classes", percent), lambda: size_classes(percent))
-    n = len(shingles)
-    own = int(np.searchsorted(lower, n, "right")) - 1
-    sums = np.zeros(n + 1, U)
-    np.cumsum(mix(shingles + U(1)), out=sums[1:])
-    keys = []
-    for c in (own, own + 1)[: 1 + (100 * n >= percent * int(lower[own + 1]))]:
-        count = int(groups[c])
-        # the hashes are sorted, so each group is a range of them
-        at = np.searchsorted((shingles >> U(32)) * U(count) >> U(32), np.arange(count + 1, dtype=U))
-        key = mix(sums[at[1:]] - sums[at[:-1]] + mix(np.arange(count, dtype=U) + U(c << 32)))
-        keys.append(key if count <= FEW_GROUPS else key[at[1:] > at[:-1]])
-    return np.concatenate(keys)
-
-
-def count_vector(shingles: np.ndarray) -> bytes:
+#: Sets, and shingles, that are searched with one tree, about.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
+#: Counters of shingles, and how many travel in one row.
+COUNTERS, COUNTER_ROW = 1 << 22, 1 << 16
+#: A task remembers so many sets it has seen; copies of them are neither counted nor sent again.
+REMEMBERED = 500_000
+
+
+def set_name(shingles: np.ndarray) -> int:
+    return int(mix(np.array([mix(shingles).sum(dtype=U) + U(len(shingles))], U)).view(np.int64)[0])
+
+
+def first_shingles(shingles: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles of a sorted set that a similar set can't all lack: the rarest, and
+    of equally common ones those with the smallest hashes. One that no other set holds is left out."""
+    level = commonness[(shingles % U(COUNTERS)).astype(np.int32)]
+    most = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    first = np.argsort(level, kind="stable")[:most]
+    return shingles[first[level[first] > 1]]
+
+
+def count_vector(shingles: np.ndarray) -> np.ndarray:
     """How many shingles fall into each of the COORDINATES groups."""
-    return np.bincount((shingles % U(COORDINATES)).astype(np.int64), minlength=COORDINATES).astype("<u4").tobytes()
+    return np.bincount((shingles % U(COORDINATES)).astype(np.int64), minlength=COORDINATES)
 
 
-def _profiles(words: int, percent: int):
+def _profiles(words: int):
+    """The size and name of every document's set; and, in rows of their own, how often
+    the shingles of each counter occur in the task's distinct sets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
+        seen: set[int] = set()
+        counts, waiting = np.zeros(COUNTERS, np.uint32), [np.zeros(0, np.int32)]
+
+        def count() -> None:
+            places, times = np.unique(np.concatenate(waiting), return_counts=True)
+            counts[places] += times.astype(np.uint32)
+            del waiting[1:]
+
+        def rows(n: int, **given: pa.Array) -> pa.RecordBatch:
+            kinds = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "block": pa.int32(), "counts": pa.binary()}
+            return pa.RecordBatch.from_arrays([given.get(name, pa.nulls(n, kind)) for name, kind in kinds.items()], list(kinds))
+
         for batch in (part for whole in batches for part in chunks(whole)):
-            sizes, ids, keys, vectors = [], [], [], []
+            sizes, ids = [], []
             for own in shingle_sets(batch.column("text"), words):
                 sizes.append(len(own))
-                name = int(mix(np.array([mix(own).sum(dtype=U) + U(len(own))], U)).view(np.int64)[0]) if len(own) else None
-                ids.append(name)
-                if name is None or name in sent:
-                    keys.append(None)
-                    vectors.append(None)
+                ids.append(set_name(own) if len(own) else None)
+                if len(own) and ids[-1] not in seen:
+                    waiting.append((own % U(COUNTERS)).astype(np.int32))
+                    if len(seen) < REMEMBERED:
+                        seen.add(ids[-1])
+            if sum(map(len, waiting)) > 1 << 20:
+                count()
+            yield rows(len(ids), doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()))
+        count()
+        blocks = [x for x in range(COUNTERS // COUNTER_ROW) if counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].any()]
+        parts = [counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].tobytes() for x in blocks]
+        yield rows(len(blocks), block=pa.array(blocks, pa.int32()), counts=pa.array(parts, pa.binary()))
+
+    return run
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed counters of each block, as the number of binary digits of each sum."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
+    levels = [np.frexp(x)[1].astype(np.uint8).tobytes() for x in sums.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
+
+
+def _commonness(profiles: DataFrame) -> np.ndarray:
+    """For every counter how common its shingles are, on a scale of doublings. The
+    driver gets one byte for each counter, whatever the input's size."""
+    counters = profiles.filter("block is not null").select("block", "counts").repartition("block")
+    levels = np.zeros((COUNTERS // COUNTER_ROW, COUNTER_ROW), np.uint8)
+    for row in counters.mapInArrow(_summed, "block int, levels binary").collect():
+        levels[row.block] = np.frombuffer(row.levels, np.uint8)
+    return levels.ravel()
+
+
+def _keys(words: int, percent: int, commonness):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
+        for batch in (part for whole in batches for part in chunks(whole)):
+            keys, ids = [np.zeros(0, U)], []
+            for own in shingle_sets(batch.column("text"), words):
+                if not len(own) or (name := set_name(own)) in sent:
                     continue
                 if len(sent) < REMEMBERED:
                     sent.add(name)
-                keys.append(group_keys(own, percent).view(np.int64))
-                vectors.append(count_vector(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(vectors, pa.binary())],
-                ["doc_id", "text_key", "n_shingles", "set_id", "keys", "counts"],
-            )
+                keys.append(first_shingles(own, commonness.value, percent))
+                ids.append(name)
+            owners = np.repeat(np.array(ids, np.int64), [len(x) for x in keys[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], ["key", "set_id"])
 
     return run
 
@@ -166,81 +201,92 @@ class CountTree:
         return self.order[found]
 
 
-def similar_pairs(counts: np.ndarray, ids: np.ndarray, labels: np.ndarray, stored: np.ndarray, asked: np.ndarray, percent: int, nearest: int | None) -> np.ndarray:
-    """Pairs of ids, the smaller first, between ``stored`` and ``asked`` positions:
-    sets of different components whose counts allow them to be similar. With
-    ``nearest``, only so many for each set, those with the highest bounds."""
-    tree, pairs = CountTree(counts[stored]), [np.zeros((0, 2), np.int64)]
-    for q in asked:
+def joining_links(sets: list[np.ndarray], labels: list[int], stored: np.ndarray, asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Positions of similar sets between ``stored`` and ``asked`` whose components
+    weren't joined yet, by ``labels`` or an earlier link."""
+    counts = np.stack([count_vector(x) for x in sets])
+    tree, links = CountTree(counts[stored]), []
+    names, component = np.unique(labels, return_inverse=True)
+    for q in asked.tolist():
         hits = stored[tree.search(counts[q], percent)]
-        hits = hits[labels[hits] != labels[q]]
-        if nearest is not None and len(hits) > nearest:
-            bounds = np.minimum(counts[hits], counts[q]).sum(1)
-            hits = hits[np.argpartition(-bounds, nearest)[:nearest]]
-        if len(hits):
-            pairs.append(np.stack([np.minimum(ids[hits], ids[q]), np.maximum(ids[hits], ids[q])], 1))
-    return np.concatenate(pairs)
+        hits = hits[component[hits] != component[q]]
+        for hit in hits[np.argsort(-np.minimum(counts[hits], counts[q]).sum(1), kind="stable")].tolist():
+            if component[hit] == component[q]:
+                continue
+            common = len(np.intersect1d(sets[hit], sets[q], assume_unique=True))
+            if 100 * common >= percent * (len(sets[hit]) + len(sets[q]) - common):
+                links.append((hit, q))
+                component[component == component[hit]] = component[q]
+    return links
 
 
-def _candidates(percent: int, nearest: int | None):
-    """The similar pairs of every (key, i, j), from rows sorted by these."""
+def _links(percent: int):
+    """The joining links of every (key, i, j), from rows sorted by these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest: list[np.ndarray] | None = None
+        found: list[tuple[int, int]] = []
 
-        def search(rows: list[np.ndarray]) -> np.ndarray:
-            i, j, ids, labels, block, counts = rows[1:]
-            if len(ids) == 2:  # most buckets
-                size, overlap = int(counts.sum()), int(np.minimum(counts[0], counts[1]).sum())
-                similar = labels[0] != labels[1] and (100 + percent) * overlap >= percent * size
-                return np.sort(ids)[None] if similar else np.zeros((0, 2), np.int64)
-            stored, asked = np.flatnonzero(block == i[0]), np.flatnonzero(block == j[0])
-            return similar_pairs(counts, ids, labels, stored, asked, percent, nearest) if len(stored) else np.zeros((0, 2), np.int64)
-
-        def out(found: list[np.ndarray]) -> pa.RecordBatch:
-            a, b = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0).T
-            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        def search(rows: list[tuple]) -> None:
+            ids, labels, block = (np.array([r[k] for r in rows]) for k in range(3))
+            (i, j), sets = rows[0][3:5], [r[5] for r in rows]
+            stored, asked = np.flatnonzero(block == i), np.flatnonzero(block == j)
+            if len(stored) and len(asked):
+                found.extend((int(ids[a]), int(ids[b])) for a, b in joining_links(sets, labels, stored, asked, percent))
 
+        at, rows = None, []
         for batch in batches:
-            rows = [batch.column(c).to_numpy() for c in ("key", "i", "j", "set_id", "label", "block")]
-            rows.append(np.frombuffer(b"".join(batch.column("counts").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64))
-            rows = rows if rest is None else [np.concatenate(x) for x in zip(rest, rows)]
-            new = np.flatnonzero(np.any([x[1:] != x[:-1] for x in rows[:3]], axis=0)) + 1
-            bounds = [0, *new.tolist()]
-            yield out([search([x[a:b] for x in rows]) for a, b in zip(bounds[:-1], bounds[1:])])
-            rest = [x[bounds[-1] :].copy() for x in rows]
-        if rest is not None and len(rest[0]):
-            yield out([search(rest)])
+            columns = [batch.column(c).to_pylist() for c in ("key", "i", "j", "set_id", "label", "block")]
+            sets = batch.column("shingles")
+            values, offsets = sets.values.to_numpy().view(U), sets.offsets.to_numpy()
+            for k, (key, i, j, *row) in enumerate(zip(*columns)):
+                if (key, i, j) != at and rows:
+                    search(rows)
+                    rows = []
+                at = key, i, j
+                rows.append((*row, i, j, values[offsets[k] : offsets[k + 1]]))
+            rows = [(*r[:5], r[5].copy()) for r in rows]  # the batch's memory is free again
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            found.clear()
+        if rows:
+            search(rows)
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     return run
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, profiles: DataFrame, words: int, percent: int, stages: Stages) -> DataFrame:
-    """The pairs (a, b) of set ids whose shingle sets are similar, from the texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _shingles_of(wanted: DataFrame, documents: DataFrame, profiles: DataFrame, words: int, stages: Stages) -> DataFrame:
+    """(set_id, shingles) of the ``wanted`` sets, each from one document that has it."""
     rows = profiles.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     rows = stages.side(rows.select("set_id", "row.*"), "asked")
     same = documents["doc_id"].eqNullSafe(rows["doc_id"]) & (documents["text_key"] == rows["text_key"])
     texts = documents.join(rows, same).select("set_id", "text")
-    sets = texts.mapInArrow(_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    return texts.mapInArrow(_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose shingle sets are similar."""
     first, second = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return pairs.join(first, "a").join(second, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
-def _members(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+def _members(buckets: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
     """The sets of all buckets that hold several components, in blocks: a bucket
     of any size is searched block by block, each pair of blocks in its own group."""
     named = buckets.join(labels, buckets["set_id"] == labels["node"], "left")
     named = named.select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
     mixed = (
-        named.groupBy("key")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"), F.bit_xor("set_id").alias("members"))
+        named.join(sizes, "set_id")
+        .groupBy("key")
+        .agg(
+            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"),
+            F.sum("n_shingles").alias("shingles"), F.bit_xor("set_id").alias("members"),
+        )
         .filter("low <> high")
-        .groupBy("members", "size")
-        .agg(F.min("key").alias("key"))  # the same sets often share many groups
-        .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        .groupBy("members", "size", "shingles")
+        .agg(F.min("key").alias("key"))  # the same sets often share many shingles
+        .select("key", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     )
     members = named.join(mixed, "key").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
     members = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
@@ -262,36 +308,31 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     spark = documents.sparkSession
     stages = Stages(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    profiles = stages.keep(
-        documents.mapInArrow(
-            _profiles(words, percent),
-            "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>, counts binary",
-        ),
-        "profiles",
-    )
-    keys = profiles.select(F.explode("keys").alias("key"), "set_id")
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, block int, counts binary"
+    profiles = stages.keep(documents.mapInArrow(_profiles(words), schema), "profiles")
+    commonness = spark.sparkContext.broadcast(_commonness(profiles))
+    rows = profiles.filter("block is null").select("doc_id", "text_key", "n_shingles", "set_id")
+    keys = documents.mapInArrow(_keys(words, percent, commonness), "key long, set_id long")
     buckets = keys.repartition("key").sortWithinPartitions("key", "set_id")
     buckets = stages.keep(buckets.mapInArrow(_shared, "key long, set_id long, pivot long"), "buckets")
-    rows = profiles.select("doc_id", "text_key", "n_shingles", "set_id")
 
+    met = stages.keep(buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles")), "met")
+    sets = stages.keep(_shingles_of(met.select("set_id"), documents, rows, words, stages), "sets")
     starts = buckets.filter("pivot <> set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stages.keep(_verified(starts, documents, rows, words, percent, stages), "first-links")
+    links = stages.keep(_verified(starts, sets, percent), "first-links")
     labels = connected_components(links, stages)
-    counts = profiles.filter("counts is not null").groupBy("set_id").agg(F.first("counts").alias("counts"))
-    for nearest in (NEAREST, None):
-        open_sets = _members(buckets, labels).join(counts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-        pairs = stages.keep(open_sets.mapInArrow(_candidates(percent, nearest), "a long, b long").distinct(), "pairs")
-        more = _verified(pairs, documents, rows, words, percent, stages)
-        links = stages.keep(links.unionAll(more), "links")
-        labels = connected_components(links, stages)
-
-    named = rows.join(labels, rows["set_id"] == labels["node"], "left")
-    named = named.select("doc_id", "text_key", "n_shingles", F.coalesce("label", "set_id").alias("label"))
-    smallest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(smallest, "label", "left")
+    open_sets = _members(buckets, labels, met).join(sets, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    links = stages.keep(links.unionAll(open_sets.mapInArrow(_links(percent), "a long, b long")), "links")
+    labels = connected_components(links, stages)
+
+    # the smallest doc_id of each component, worked out on distinct sets: copies join only at the end
+    named = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    named = named.join(labels, named["set_id"] == labels["node"], "left").select("set_id", "least", F.coalesce("label", "set_id").alias("group_id"))
+    named = named.join(named.groupBy("group_id").agg(F.min("least").alias("component_id")), "group_id")
+    found = rows.join(stages.keep(named.select("set_id", "group_id", "component_id"), "groups"), "set_id", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    stages.drop("buckets", "pairs", "links")
-    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), F.col("label").alias("group_id"))
+    stages.drop("buckets", "sets", "met", "links")
+    return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), "group_id")
 
 
 def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -79,12 +79,16 @@ def test_near_copy_groups(documents, texts, words, percent):
     assert Counter(map(tuple, got)) == want
 
 
-def test_similar_sets_that_share_only_empty_groups():
-    # 28 shingles in common and 7 others, all in the first 7 of 9 groups
-    hashes = lambda n, k: [((2 * (i % 7) + 1) * 2**32 // 18 << 32) + 100 * k + i for i in range(n)]
-    common, others = hashes(28, 0), hashes(7, 1)
-    one, two = (np.sort(np.array(common + own, np.uint64)) for own in (others[:3], others[3:]))
-    assert set(jaccard_join.group_keys(one, 80)) & set(jaccard_join.group_keys(two, 80))
+def test_similar_sets_share_one_of_their_first_shingles():
+    rng = np.random.default_rng(7)
+    for percent, common, others in ((80, 80, 10), (80, 28, 3), (90, 90, 5), (60, 30, 10), (90, 9, 0), (80, 1, 0)):
+        for _ in range(200):
+            hashes = rng.integers(0, 2**63, common + 2 * others).astype(np.uint64)
+            one, two = (np.sort(np.concatenate([hashes[:common], x])) for x in np.split(hashes[common:], 2))
+            assert 100 * common >= percent * len(hashes)
+            commonness = rng.integers(2, 12, jaccard_join.COUNTERS).astype(np.uint8) if _ < 3 else commonness
+            first = [set(jaccard_join.first_shingles(x, commonness, percent)) for x in (one, two)]
+            assert first[0] & first[1]
 
 
 def test_count_tree_finds_all_that_the_bound_allows():
