@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbscope.llm.components import connected_components
@@ -271,26 +271,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").filter(100 * common >= percent * union).select("a", "b")
 
 
-def _members(buckets: DataFrame, labels: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The sets of all buckets that hold several components, in blocks: a bucket
-    of any size is searched block by block, each pair of blocks in its own group."""
-    named = buckets.join(labels, buckets["set_id"] == labels["node"], "left")
-    named = named.select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
+def _first_pairs(buckets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Every set (b) with the first (a) of each of its buckets, if their sizes allow
+    them to be similar."""
+    pairs = buckets.filter("pivot <> set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    first, second = (sizes.select(F.col("set_id").alias(x), F.col("n_shingles").alias(f"size_{x}")) for x in "ab")
+    pairs = pairs.join(first, "a").join(second, "b").filter(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    return pairs.select("a", "b")
+
+
+def _blocks(size: str, shingles: str) -> Column:
+    return F.ceil(F.greatest(F.col(size) / BLOCK, F.col(shingles) / BLOCK_SHINGLES)).cast("int")
+
+
+def _members(buckets: DataFrame, labels: DataFrame, sizes: DataFrame, stages: Stages) -> DataFrame:
+    """The sets of all buckets that hold several components, dealt into groups to search.
+
+    Sets that meet, directly or through others, are mostly few: they form one group,
+    so each set travels once. Where many hang together, every bucket is a group of its own,
+    and a large one is searched block by block, each pair of blocks in its own group.
+    """
+    named = buckets.join(labels, buckets["set_id"] == labels["node"], "left").join(sizes, "set_id")
+    named = named.select("key", "set_id", F.coalesce("label", "set_id").alias("label"), "n_shingles")
     mixed = (
-        named.join(sizes, "set_id")
-        .groupBy("key")
+        named.groupBy("key")
         .agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"),
-            F.sum("n_shingles").alias("shingles"), F.bit_xor("set_id").alias("members"),
+            F.min("label").alias("low"), F.max("label").alias("high"), F.min("set_id").alias("first"),
+            F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"), F.bit_xor("set_id").alias("members"),
         )
-        .filter("low <> high")
+        .filter("low <> high and size > 2")  # two sets have been compared
         .groupBy("members", "size", "shingles")
-        .agg(F.min("key").alias("key"))  # the same sets often share many shingles
-        .select("key", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        .agg(F.min(F.struct("key", "first")).alias("bucket"))  # the same sets often share many shingles
+        .select("bucket.*", _blocks("size", "shingles").alias("blocks"))
     )
-    members = named.join(mixed, "key").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
-    members = members.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    return members.select("key", "set_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    named = stages.keep(named.join(mixed, "key"), "mixed")
+    meeting = connected_components(named.select(F.col("first").alias("a"), F.col("set_id").alias("b")), stages)
+    meeting = named.select("set_id", "label", "n_shingles").distinct().join(meeting.toDF("set_id", "meeting"), "set_id")
+    few = meeting.groupBy("meeting").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    meeting = stages.keep(meeting.join(few.select("meeting", (_blocks("size", "shingles") == 1).alias("few")), "meeting"), "meeting")
+
+    many = named.join(meeting.filter("not few").select("set_id"), "set_id").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
+    many = many.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    many = many.select("key", "set_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    whole = F.lit(0)
+    few = meeting.filter("few").select(F.col("meeting").alias("key"), "set_id", "label", whole.alias("block"), whole.alias("i"), whole.alias("j"))
+    return few.unionAll(many)
 
 
 def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -316,12 +341,15 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     buckets = keys.repartition("key").sortWithinPartitions("key", "set_id")
     buckets = stages.keep(buckets.mapInArrow(_shared, "key long, set_id long, pivot long"), "buckets")
 
-    met = stages.keep(buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles")), "met")
-    sets = stages.keep(_shingles_of(met.select("set_id"), documents, rows, words, stages), "sets")
-    starts = buckets.filter("pivot <> set_id").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+    sizes = buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
+    sizes = stages.keep(sizes, "sizes")
+    starts = stages.keep(_first_pairs(buckets, sizes, percent), "first-pairs")
+    sets = _shingles_of(starts.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), documents, rows, words, stages)
     links = stages.keep(_verified(starts, sets, percent), "first-links")
     labels = connected_components(links, stages)
-    open_sets = _members(buckets, labels, met).join(sets, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    open_sets = stages.keep(_members(buckets, labels, sizes, stages), "open-sets")
+    sets = _shingles_of(open_sets.select("set_id").distinct(), documents, rows, words, stages)
+    open_sets = open_sets.join(sets, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
     links = stages.keep(links.unionAll(open_sets.mapInArrow(_links(percent), "a long, b long")), "links")
     labels = connected_components(links, stages)
 
@@ -331,7 +359,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     named = named.join(named.groupBy("group_id").agg(F.min("least").alias("component_id")), "group_id")
     found = rows.join(stages.keep(named.select("set_id", "group_id", "component_id"), "groups"), "set_id", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    stages.drop("buckets", "sets", "met", "links")
+    stages.drop("buckets", "sizes", "first-pairs", "mixed", "meeting", "open-sets", "links")
     return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), "group_id")
 
 

@@ -57,8 +57,9 @@ def shingles(text: str | None, n: int) -> set[tuple]:
     return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
-@pytest.mark.parametrize("words,percent", [(3, 90), (5, 80), (1, 60)])
-def test_near_copy_groups(documents, texts, words, percent):
+@pytest.mark.parametrize("words,percent,block", [(3, 90, 2048), (5, 80, 2048), (1, 60, 2048), (2, 60, 3)])
+def test_near_copy_groups(documents, texts, words, percent, block, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", block)  # a small one parts large groups
     sets = [shingles(text, words) for _, text, *_ in texts]
     parent = list(range(len(sets)))
 
