@@ -95,17 +95,16 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] = CSV_RENAMES) -> Data
     return df.withColumnsRenamed(present) if present else df
 
 
-def read_report_csv(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Read a flat CSV export with a header row.
+def read_report_csv(spark: SparkSession, path: str, keep: tuple[str, ...] = ("description",)) -> DataFrame:
+    """Read a flat CSV export; its columns are those that its header row names.
 
-    ``header`` lists the file's column names; every column is declared as
-    text, so values keep their spaces and nothing is inferred. Coordinates
-    are then converted to doubles (an unparsable value becomes null) and the
-    path-style names are shortened.
+    Every value is read as text, so it keeps its spaces, quotes and line breaks.
+    The path-style names are shortened, and columns of ``REPORT_SCHEMA`` other than
+    lists get their types; an unparsable value becomes null. Missing-value markers
+    become nulls, except in the columns named in ``keep``.
     """
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
     raw = (
-        spark.read.schema(schema)
+        spark.read
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -116,10 +115,9 @@ def read_report_csv(spark: SparkSession, path: str, header: list[str]) -> DataFr
         .csv(path)
     )
     df = rename_columns(raw)
-    for c in ("longitude", "latitude"):
-        if c in df.columns:
-            df = df.withColumn(c, null_if_missing(c).try_cast("double"))
-    return normalize_reports(df)
+    types = {f.name: f.dataType for f in REPORT_SCHEMA if not isinstance(f.dataType, (T.StringType, T.ArrayType))}
+    df = df.withColumns({c: null_if_missing(c).try_cast(types[c]) for c in df.columns if c in types})
+    return normalize_reports(df, keep)
 
 
 def missing_profile(df: DataFrame) -> DataFrame:
