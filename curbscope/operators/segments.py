@@ -138,26 +138,29 @@ def _lloyd(pts: DataFrame, cands, centers, max_iter: int):
             seen[ci].add(r["idx"])
             new[ci][r["idx"]] = [r[f"s{d}"] / r["cnt"] for d in range(dim)]
         empty = [(ci, j) for ci in active for j in range(len(centers[ci])) if j not in seen[ci]]
-        if empty:
-            _relocate_empty(pts, new, empty)
+        moved = _relocate_empty(pts, new, empty)
         for ci in active:
             iters[ci] += 1
             shift = max(abs(a - b) for c0, c1 in zip(centers[ci], new[ci]) for a, b in zip(c0, c1))
-            if shift <= 1e-12 and not any(e[0] == ci for e in empty):
+            if shift <= 1e-12 and ci not in moved:
                 done[ci] = True
             centers[ci] = new[ci]
     return centers, iters
 
 
-def _relocate_empty(pts: DataFrame, centers, empty) -> None:
-    """Move each emptied centre to the point farthest from its own centre."""
+def _relocate_empty(pts: DataFrame, centers, empty) -> set[int]:
+    """Move each emptied centre to the point farthest from its own centre. Returns
+    the candidates changed: none where every point already lies on a centre."""
+    moved = set()
     for ci, j in empty:
         cs = _centers_lit(centers[ci], 2)
         far = pts.select("v", _nearest(F.col("v"), cs)["d2"].alias("d2")).orderBy(
             F.desc("d2")
         ).first()
-        if far is not None:
+        if far is not None and far["d2"] > 1e-18:
             centers[ci][j] = list(far["v"])
+            moved.add(ci)
+    return moved
 
 
 def _inertias(pts: DataFrame, centers) -> list[float]:
@@ -213,10 +216,25 @@ def assign_segments(df: DataFrame, key: str, features: list[str], fit: KMeansFit
     return lab.join(F.broadcast(first), "_seg").drop("_seg")
 
 
+def fill_segments(segmented: DataFrame, key: str, features: list[str], k: int, out: str = "neighborhood_cluster") -> DataFrame:
+    """Use all k segments where rows have fewer distinct points: rows that repeat
+    another's point, the first by key, get the empty segments. Both segments
+    then lie on that point, so every row stays in a nearest one."""
+    used = segmented.agg(F.max(out)).first()[0]
+    missing = 0 if used is None else k - 1 - used
+    if missing <= 0:
+        return segmented
+    at_point = Window.partitionBy(*features).orderBy(key)
+    repeats = segmented.select(key, F.row_number().over(at_point).alias("_copy"), *features).filter("_copy > 1")
+    moved = repeats.orderBy(key).limit(missing).select(key, (F.row_number().over(Window.orderBy(key)) + used).cast("int").alias("_moved"))
+    filled = segmented.join(F.broadcast(moved), key, "left").withColumn(out, F.coalesce("_moved", out))
+    return filled.drop("_moved")
+
+
 def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int = 3, restarts: int = 10, seed: int = 42, max_iter: int = 300) -> DataFrame:
     """Segment rows with the best of ``restarts`` seeded k-means fits."""
     fit = fit_kmeans(df, key, features, [k], restarts, seed, max_iter)[k]
-    return assign_segments(df, key, features, fit)
+    return fill_segments(assign_segments(df, key, features, fit), key, features, k)
 
 
 # -- silhouette ---------------------------------------------------------------

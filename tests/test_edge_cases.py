@@ -49,8 +49,8 @@ def test_csv_reports_with_quotes_and_line_breaks(spark, scratch):
     path = os.path.join(scratch, "reports.csv")
     with open(path, "w", encoding="utf-8") as out:
         out.write('label_id,properties/severity,description\n1,3,"he said ""no"", then\nleft"\n2,4,plain\n')
-    got = read_report_csv(spark, path, ["label_id", "properties/severity", "description"]).collect()
-    assert [(r.label_id, r.severity, r.description) for r in got] == [("1", "3", 'he said "no", then\nleft'), ("2", "4", "plain")]
+    got = read_report_csv(spark, path).collect()
+    assert [(r.label_id, r.severity, r.description) for r in got] == [(1, "3", 'he said "no", then\nleft'), (2, "4", "plain")]
 
 
 def test_reporter_concentration(spark, data_dir):
