@@ -90,7 +90,8 @@ def _profiles(words: int):
             yield rows(len(ids), doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()))
         count()
         blocks = [x for x in range(COUNTERS // COUNTER_ROW) if counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].any()]
-        parts = [counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].tobytes() for x in blocks]
+        narrow = np.min_scalar_type(counts.max())
+        parts = [counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].astype(narrow).tobytes() for x in blocks]
         yield rows(len(blocks), block=pa.array(blocks, pa.int32()), counts=pa.array(parts, pa.binary()))
 
     return run
@@ -101,7 +102,8 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-            sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.float64)
+            own = counts.as_buffer()
+            sums[block] = sums.get(block, 0) + np.frombuffer(own, f"u{own.size // COUNTER_ROW}").astype(np.float64)
     levels = [np.frexp(x)[1].astype(np.uint8).tobytes() for x in sums.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], ["block", "levels"])
 
@@ -134,15 +136,6 @@ def _keys(words: int, percent: int, commonness):
     return run
 
 
-def _sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in chunks(whole)):
-            sets = [x.view(np.int64) for x in shingle_sets(batch.column("text"), words)]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sets, pa.list_(pa.int64()))], ["set_id", "shingles"])
-
-    return run
-
-
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by (key, set_id): the buckets with two sets or more, each
     row with the bucket's first set. A bucket of any size passes as a stream."""
@@ -201,6 +194,11 @@ class CountTree:
         return self.order[found]
 
 
+def _are_similar(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(one, two, assume_unique=True))
+    return 100 * common >= percent * (len(one) + len(two) - common)
+
+
 def joining_links(sets: list[np.ndarray], labels: list[int], stored: np.ndarray, asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Positions of similar sets between ``stored`` and ``asked`` whose components
     weren't joined yet, by ``labels`` or an earlier link."""
@@ -213,14 +211,13 @@ def joining_links(sets: list[np.ndarray], labels: list[int], stored: np.ndarray,
         for hit in hits[np.argsort(-np.minimum(counts[hits], counts[q]).sum(1), kind="stable")].tolist():
             if component[hit] == component[q]:
                 continue
-            common = len(np.intersect1d(sets[hit], sets[q], assume_unique=True))
-            if 100 * common >= percent * (len(sets[hit]) + len(sets[q]) - common):
+            if _are_similar(sets[hit], sets[q], percent):
                 links.append((hit, q))
                 component[component == component[hit]] = component[q]
     return links
 
 
-def _links(percent: int):
+def _links(words: int, percent: int):
     """The joining links of every (key, i, j), from rows sorted by these."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,17 +231,14 @@ def _links(percent: int):
                 found.extend((int(ids[a]), int(ids[b])) for a, b in joining_links(sets, labels, stored, asked, percent))
 
         at, rows = None, []
-        for batch in batches:
+        for batch in (part for whole in batches for part in chunks(whole)):
             columns = [batch.column(c).to_pylist() for c in ("key", "i", "j", "set_id", "label", "block")]
-            sets = batch.column("shingles")
-            values, offsets = sets.values.to_numpy().view(U), sets.offsets.to_numpy()
-            for k, (key, i, j, *row) in enumerate(zip(*columns)):
+            for key, i, j, *row, own in zip(*columns, shingle_sets(batch.column("text"), words)):
                 if (key, i, j) != at and rows:
                     search(rows)
                     rows = []
                 at = key, i, j
-                rows.append((*row, i, j, values[offsets[k] : offsets[k + 1]]))
-            rows = [(*r[:5], r[5].copy()) for r in rows]  # the batch's memory is free again
+                rows.append((*row, i, j, own))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
             found.clear()
         if rows:
@@ -254,21 +248,26 @@ def _links(percent: int):
     return run
 
 
-def _shingles_of(wanted: DataFrame, documents: DataFrame, profiles: DataFrame, words: int, stages: Stages) -> DataFrame:
-    """(set_id, shingles) of the ``wanted`` sets, each from one document that has it."""
+def _texts_of(wanted: DataFrame, documents: DataFrame, profiles: DataFrame, stages: Stages) -> DataFrame:
+    """(set_id, text) of the ``wanted`` sets, each from one document that has it. Texts
+    travel instead of shingles: they are compressed to less than half their size."""
     rows = profiles.join(wanted, "set_id").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
     rows = stages.side(rows.select("set_id", "row.*"), "asked")
     same = documents["doc_id"].eqNullSafe(rows["doc_id"]) & (documents["text_key"] == rows["text_key"])
-    texts = documents.join(rows, same).select("set_id", "text")
-    return texts.mapInArrow(_sets(words), "set_id long, shingles array<long>").dropDuplicates(["set_id"])
+    return documents.join(rows, same).select("set_id", "text").dropDuplicates(["set_id"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose shingle sets are similar."""
-    first, second = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(first, "a").join(second, "b").filter(100 * common >= percent * union).select("a", "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in chunks(whole, "text_a")):
+            others = (own for part in chunks(batch, "text_b") for own in shingle_sets(part.column("text_b"), words))
+            similar = [_are_similar(one, two, percent) for one, two in zip(shingle_sets(batch.column("text_a"), words), others)]
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    first, second = (texts.select(F.col("set_id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
 def _first_pairs(buckets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
@@ -344,13 +343,13 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     sizes = buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
     sizes = stages.keep(sizes, "sizes")
     starts = stages.keep(_first_pairs(buckets, sizes, percent), "first-pairs")
-    sets = _shingles_of(starts.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), documents, rows, words, stages)
-    links = stages.keep(_verified(starts, sets, percent), "first-links")
+    texts = _texts_of(starts.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), documents, rows, stages)
+    links = stages.keep(_verified(starts, texts, words, percent), "first-links")
     labels = connected_components(links, stages)
     open_sets = stages.keep(_members(buckets, labels, sizes, stages), "open-sets")
-    sets = _shingles_of(open_sets.select("set_id").distinct(), documents, rows, words, stages)
-    open_sets = open_sets.join(sets, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    links = stages.keep(links.unionAll(open_sets.mapInArrow(_links(percent), "a long, b long")), "links")
+    texts = _texts_of(open_sets.select("set_id").distinct(), documents, rows, stages)
+    open_sets = open_sets.join(texts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    links = stages.keep(links.unionAll(open_sets.mapInArrow(_links(words, percent), "a long, b long")), "links")
     labels = connected_components(links, stages)
 
     # the smallest doc_id of each component, worked out on distinct sets: copies join only at the end

@@ -29,7 +29,7 @@ LONGEST, LEAST, TOP = 5, 100, 2000
 #: Bits of the bitmap of frequent words.
 BITMAP = 1 << 25
 #: Words that a task counts at once, and words of text for each range of automata.
-AT_ONCE, PER_RANGE = 1 << 20, 1 << 20
+AT_ONCE, PER_RANGE = 1 << 19, 1 << 20
 
 ENDS_PIECE = np.zeros(256, bool)
 ENDS_PIECE[[*b".,;:!?\n\x0b\x0c\r"]] = True
