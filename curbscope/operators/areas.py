@@ -146,14 +146,16 @@ def main_issue_type(labelled: DataFrame, stats: DataFrame | None = None) -> Data
     )
 
 
-def area_context(issues: DataFrame) -> DataFrame:
-    """Add each issue's area issue count and mean severity, noise included.
+def area_context(issues: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Add each issue's area issue count and mean severity, noise included. Both are
+    taken over ``known`` issues, all of ``issues`` unless given, and are null for an area
+    without any.
 
     Built as an aggregation joined back to the issues rather than a window,
     so a crowded area is never gathered into one task. The area table is
     broadcast only after its size is checked.
     """
-    per_area = issues.groupBy("neighborhood").agg(
+    per_area = (issues if known is None else known).groupBy("neighborhood").agg(
         F.count(F.lit(1)).cast("long").alias("issues_in_neighborhood"),
         F.avg("severity_num").alias("avg_severity_in_neighborhood"),
     )

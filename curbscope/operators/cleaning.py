@@ -96,6 +96,12 @@ def rejected_reports(raw: DataFrame) -> DataFrame:
     )
 
 
+def unrated_reports(reports: DataFrame) -> DataFrame:
+    """Reports that only lack a numeric severity: location and area are known."""
+    rows = with_parsed_values(normalize_reports(reports))
+    return rows.filter(rejection_reason().isin("no_severity", "bad_severity"))
+
+
 def severity_values(raw: DataFrame) -> DataFrame:
     """Each distinct raw severity text, the number it parses to, and how many
     rows carry it. Aggregated before parsing, so the parse runs once per

@@ -12,9 +12,8 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,8 +31,8 @@ TYPE_PREFIX = "type_"
 
 # Forest settings: 100 trees, depth at most 10, seed 42. A node needs at
 # least 5 rows to be split in the original method; MLlib bounds child size
-# instead, and 2 rows per child is the closest bound. All features are tried
-# at every split.
+# instead. With 3 rows per child no smaller node is split, but one of exactly
+# 5 rows isn't either. All features are tried at every split.
 FOREST = dict(
     numTrees=100,
     maxDepth=10,
@@ -74,9 +73,10 @@ def feature_names(vocab: list[str]) -> list[str]:
     return list(BASE_FEATURES) + [TYPE_PREFIX + t for t in vocab]
 
 
-def with_features(issues: DataFrame, vocab: list[str]) -> DataFrame:
-    """Add the area context and one indicator column per vocabulary type."""
-    ctx = area_context(issues)
+def with_features(issues: DataFrame, vocab: list[str], known: DataFrame | None = None) -> DataFrame:
+    """Add the area context, taken over ``known`` issues if given, and one indicator
+    column per vocabulary type."""
+    ctx = area_context(issues, known)
     ind = {
         TYPE_PREFIX + t: F.col("label_type").eqNullSafe(F.lit(t)).cast("int") for t in vocab
     }
@@ -195,6 +195,29 @@ def predict_arrays(model: RandomForestRegressionModel, df: DataFrame, col: str =
     return m.transform(vec).drop("_fv")
 
 
+def save_model(model: RandomForestRegressionModel, vocab: list[str], folder: str, spark: SparkSession) -> None:
+    """Write a forest and the types it knows, for ``load_model``."""
+    model.write().overwrite().save(f"{folder}/forest")
+    types = spark.createDataFrame([*enumerate(vocab)], "position int, label_type string")
+    types.write.mode("overwrite").parquet(f"{folder}/vocabulary")
+
+
+def load_model(spark: SparkSession, folder: str) -> tuple[RandomForestRegressionModel, list[str]]:
+    """A saved forest and the types it knows, in the order of its features."""
+    types = spark.read.parquet(f"{folder}/vocabulary").orderBy("position").collect()
+    return RandomForestRegressionModel.load(f"{folder}/forest"), [r.label_type for r in types]
+
+
+def leak_free_predictions(scored: DataFrame, vocab: list[str], out: str) -> DataFrame:
+    """Add the predictions of a forest that is fitted on the same train rows, but whose
+    area features come from train rows alone, so that no test severity reaches them."""
+    rows = scored.drop("issues_in_neighborhood", "avg_severity_in_neighborhood", *(TYPE_PREFIX + t for t in vocab))
+    rows = rows.withColumnRenamed("predicted_severity", "_before")
+    rows = with_features(rows, vocab, rows.filter("split = 'train'"))
+    model = fit_forest(rows.filter("split = 'train'"), vocab)
+    return predict(model, rows, vocab).withColumnsRenamed({"predicted_severity": out, "_before": "predicted_severity"})
+
+
 def importances(model: RandomForestRegressionModel, vocab: list[str]):
     """(feature, importance) pairs of the fitted forest, in feature order."""
     imp = model.featureImportances.toArray()
@@ -254,6 +277,20 @@ def baseline_improvement(scored: DataFrame, y: str = "severity_num", p: str = "p
     )
 
 
+def compare_gains(scored: DataFrame, predictions: dict[str, str], y: str = "severity_num") -> DataFrame:
+    """For each named prediction column, its mean absolute error over the test rows and
+    its percentage gain over always predicting the train mean."""
+    mean = F.lit(scored.filter("split = 'train'").agg(F.avg(y)).first()[0]).cast("double")
+    error = lambda p: F.avg(F.abs(F.col(y) - p))
+    sums = scored.filter("split = 'test'").agg(
+        F.count("*").alias("test_rows"), error(mean).alias("baseline_mae"),
+        F.array(*(F.struct(F.lit(name).alias("features"), error(F.col(c)).alias("model_mae")) for name, c in predictions.items())).alias("models"),
+    )
+    gain = F.try_divide(100 * (F.col("baseline_mae") - F.col("model_mae")), F.col("baseline_mae"))
+    rows = sums.select("test_rows", "baseline_mae", F.inline("models"))
+    return rows.select("features", "test_rows", "model_mae", "baseline_mae", gain.alias("improvement_pct"))
+
+
 def prediction_summary(scored: DataFrame, y: str = "severity_num", p: str = "predicted_severity") -> DataFrame:
     """Means of actual severity, prediction and absolute error over all rows."""
     return scored.agg(
@@ -274,11 +311,6 @@ def top_features(imp: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def to_array(df: DataFrame, col: str = "features") -> DataFrame:
-    """Convert an MLlib vector column to ``array<double>``."""
-    return df.withColumn(col, vector_to_array(col))
-
-
 # -- reference predictor -------------------------------------------------------
 
 

@@ -10,7 +10,6 @@ folder named by the input files' identity and the parameters, so a rerun
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import areas as A
 from ..operators.cleaning import clean_issues
@@ -93,21 +92,3 @@ def check_guards(labelled: DataFrame, stats: DataFrame) -> None:
     """Stop when too few issues are clustered or too few areas result."""
     require_clustered(labelled, 10)
     A.require_count(stats.count(), 3, "areas to segment")
-
-
-def area_description(spark: SparkSession, root: str) -> DataFrame:
-    """Summary columns that do not depend on segmentation."""
-    return _memo(
-        spark,
-        ("described", root),
-        lambda: described_areas(labelled_issues(spark, root), area_table(spark, root)).persist(),
-    )
-
-
-def drop_memo() -> None:
-    """Forget the kept intermediates (they are unpersisted by Spark on stop)."""
-    _MEMO.clear()
-
-
-def nonnull(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())

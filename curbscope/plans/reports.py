@@ -98,11 +98,6 @@ def area_context(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def quarantine_counts(rejected: DataFrame) -> DataFrame:
-    """Rejected rows per reason, for monitoring a quarantine table."""
-    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
-
-
 def validation_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How far validators agree with the reports behind each area and type.
 
