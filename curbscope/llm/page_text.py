@@ -2,6 +2,8 @@
 
 A page is a sequence of words and tags. Words score 1 and tags less than 0, so the
 contiguous stretch with the highest sum is dense text, and one scan finds it.
+Where a page marks its article or main part, tags inside hardly cost anything and words outside
+count against a stretch.
 How much a tag costs is learned from labelled pages: where the best stretch differs
 from the labelled one, tags inside the label get cheaper and the others dearer.
 """
@@ -17,11 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbscope.llm.labelled import fitted, labelled_sample
 from curbscope.llm.texts import chunks
 
 #: Labelled pages to learn from, at most.
 SAMPLE = 600
-UNKNOWN_TAG, CHEAPEST_TAG = -2.0, -0.01
+UNKNOWN_TAG, CONTENT_TAG, CHEAPEST_TAG = -2.0, -0.1, -0.01
+
+# Tags that articles are made of. They cost little unless labelled pages say otherwise.
+CONTENT = frozenset(
+    "a b blockquote br code dd div dl dt em figcaption figure h1 h2 h3 h4 h5 h6 i img li ol p pre section span strong table tbody td tfoot th thead tr ul".split()
+)
 
 # Text inside these is never part of an article.
 HIDDEN = frozenset(
@@ -31,11 +39,17 @@ HIDDEN = frozenset(
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split()
 )
-# Words of class, id or role that name page furniture.
-FURNITURE = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie footer header menu nav navbar newsletter "
-    "notice popup promo related share sidebar social sponsored subscribe toolbar widget".split()
+# Classes, ids and roles name page furniture if they are made of these words, with or without the plain ones.
+COMMENTS = frozenset("comment comments disqus replies".split())
+FURNITURE = COMMENTS | frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs consent cookie cookies footer header masthead menu nav navbar navigation "
+    "newsletter notice popup promo related share sharing sidebar signup social sponsored subscribe toolbar widget".split()
+)
+PLAIN = frozenset(
+    "area bar block bottom box buttons container form global inner item items left links list main outer page posts primary right "
+    "secondary section site stories thread top wrap wrapper".split()
 )
+MARKED = ("article", "main")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NEVER_HIDDEN = VOID | {"html", "body"}
 
@@ -54,7 +68,8 @@ def segments(page: str) -> list[Segment]:
     closes. Page furniture is left out with its tags, so that it doesn't part the text
     around it; an element of that kind that is never closed ends where an article
     or the page's main part begins or ends. What would hide most of the page's
-    words is a wrapper and stays, unless it lies outside a marked article or main part."""
+    words is a wrapper and stays, unless it holds reader comments or lies outside a marked article
+    or main part. A header is furniture outside these parts, and a heading inside."""
     parts, wrappers = _visible(page, frozenset())
     return _visible(page, wrappers)[0] if wrappers else parts
 
@@ -64,13 +79,13 @@ def _visible(page: str, shown: frozenset[int]) -> tuple[list[Segment], frozenset
     are wrappers. Elements that start at ``shown`` aren't hidden."""
     out, at, words = [], 0, 0
     hidden: list[str] = []
-    opened: list[tuple[int, int, str]] = []  # of each hidden element: start, words before it, marked part around it
+    opened: list[tuple[int, int, str]] = []  # of each hidden element: start (-1 in comments), words before it, marked part around it
     ended: list[tuple[int, int, str]] = []  # start, words inside, marked part around it
     around, marked = "", Counter()
 
     def text(end: int) -> None:
         nonlocal words
-        if end > at and not page[at:end].isspace():
+        if end > at:
             n = len(page[at:end].split())
             words += n
             if not hidden:
@@ -87,28 +102,35 @@ def _visible(page: str, shown: frozenset[int]) -> tuple[list[Segment], frozenset
         if not m[3]:
             continue
         name = m[3].lower()
-        if name in ("article", "main"):
+        named = frozenset() if m[2] or name in NEVER_HIDDEN else furniture(m[4])
+        if around:
+            named -= {"header"}
+        if name in MARKED and not (named or name in hidden):
             close(0)
             around = "" if m[2] else name
         elif m[2] and name in hidden:
             close(len(hidden) - 1 - hidden[::-1].index(name))
             continue
-        elif not m[2] and name not in NEVER_HIDDEN and m.start() not in shown and (name in HIDDEN or name in hidden or _is_furniture(m[4])):
+        elif not m[2] and name not in NEVER_HIDDEN and m.start() not in shown and (
+            named or name in HIDDEN or name in hidden or (name == "header" and not around)
+        ):
             if not hidden and name not in INLINE:
                 out.append(("", ""))
             hidden.append(name)
-            opened.append((m.start(), words, around))
+            in_comments = named & COMMENTS or (opened and opened[-1][0] < 0)
+            opened.append((-1 if in_comments else m.start(), words, around))
         if not hidden:
             out.append((m[2] + name, ""))
     text(len(page))
     close(0)
     unmarked = not marked["article"] and not marked["main"]
-    return out, frozenset(start for start, inside, part in ended if 2 * inside > words and (part or unmarked))
+    return out, frozenset(start for start, inside, part in ended if start >= 0 and 2 * inside > words and (part or unmarked))
 
 
-def _is_furniture(attributes: str) -> bool:
-    names = (w.lower() for found in NAMES.findall(attributes) for w in re.split(r"[^A-Za-z]+", "".join(found)))
-    return any(name in FURNITURE for name in names)
+def furniture(attributes: str) -> frozenset[str]:
+    """The furniture words in those class names, ids and roles that consist of nothing else."""
+    names = (frozenset(re.findall("[a-z]+", name)) for found in NAMES.findall(attributes) for name in "".join(found).lower().split())
+    return frozenset(word for words in names if words <= FURNITURE | PLAIN for word in words & FURNITURE)
 
 
 def best_stretch(scores: list[float]) -> tuple[int, int]:
@@ -125,7 +147,27 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 
 
 def _scores(page: list[Segment], costs: dict[str, float]) -> list[float]:
-    return [costs.get(tag, UNKNOWN_TAG) if tag else float(len(text.split())) for tag, text in page]
+    cost = lambda tag: costs.get(tag, CONTENT_TAG if tag.lstrip("/") in CONTENT else UNKNOWN_TAG)
+    return [cost(tag) if tag else float(len(text.split())) for tag, text in page]
+
+
+def with_marks(page: list[Segment], scores: list[float]) -> list[float]:
+    """The scores, given that the page's article lies in its marked part: the articles if
+    they hold words, else the main part. Without either, the scores stay."""
+    for mark in MARKED:
+        inside, changed, words = False, [], 0
+        for (tag, text), score in zip(page, scores):
+            if tag.lstrip("/") == mark:
+                inside = tag == mark
+            elif inside:
+                words += bool(text.strip())
+                score = score if text else CHEAPEST_TAG
+            else:
+                score = -abs(score)
+            changed.append(score)
+        if words:
+            return changed
+    return scores
 
 
 def learn_costs(pages: list[tuple[list[Segment], int, int]], rounds: int = 8) -> dict[str, float]:
@@ -164,14 +206,15 @@ def article_label(page: str) -> tuple[list[Segment], int, int] | None:
         return None
     start = tags.index("article")
     end = tags.index("/article") if "/article" in tags[start:] else len(tags)
-    texts = [i for i in range(start, end) if parts[i][1]]
+    parts = [("", "") if tag.lstrip("/") in MARKED else (tag, text) for tag, text in parts]  # learn from the other tags
+    texts = [i for i in range(start, end) if parts[i][1].strip()]
     return (parts, texts[0], texts[-1] + 1) if texts else None
 
 
 def main_text(page: str, costs: dict[str, float]) -> str:
     """The blocks of the page's best stretch, one on each line."""
     parts = segments(page)
-    start, end = best_stretch(_scores(parts, costs))
+    start, end = best_stretch(with_marks(parts, _scores(parts, costs)))
     blocks = [""]
     for tag, text in parts[start:end]:
         if text:
@@ -197,11 +240,12 @@ def extract_text(pages: DataFrame, costs: dict[str, float]) -> DataFrame:
 
 
 def fit_costs(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """Tag scores from at most ``sample`` pages that mark one article. They are
-    drawn by a hash of the page, and found by a search for its tag."""
-    marked = pages.filter(F.lower("html").contains("<article")).select("html")
-    rows = marked.withColumn("order", F.xxhash64("html")).orderBy("order").limit(sample).select("html").collect()
-    return learn_costs([x for row in rows if (x := article_label(row.html))])
+    """Tag scores from at most ``sample`` of the ``pages`` (page_id, html) that mark an article,
+    drawn by a hash of page_id and fitted in one task."""
+    marked = pages.filter(F.lower("html").contains("<article")).select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"))
+    examples = labelled_sample(marked, marked.select("doc_id", F.lit(1).alias("marked")), "marked", sample)
+    learn = lambda _, texts: learn_costs([x for page in sorted(texts.to_pylist()) if (x := article_label(page))])
+    return fitted(examples, learn)
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

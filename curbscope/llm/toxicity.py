@@ -1,9 +1,10 @@
 """Toxicity by a linear classifier over character n-grams.
 
-The features are the distinct runs of four and five characters of a lower-case
-text. Each is scaled by its naive Bayes log-count ratio: how much more often
-toxic texts hold it than others. A logistic regression is fitted on the scaled
-features, so an n-gram that is as common in both hardly counts.
+The features are the runs of four and five characters of a lower-case text: that
+it holds one at all, and that it holds one often for its length, since what turns up now
+and then in any text may fill a toxic one. Each feature is scaled by its naive Bayes
+log-count ratio: how much more often toxic texts have it than others. A logistic regression
+is fitted on the scaled features, so one that is as common in both hardly counts.
 """
 
 from __future__ import annotations
@@ -24,12 +25,21 @@ SIZES = (4, 5)
 SAMPLE = 2000
 TOXIC = 0.7
 FACTOR = np.uint32(0x9E3779B1)
+#: An n-gram gives one feature if a text holds it, and another for each further number here if it
+#: occurs that many times and at least once in every OFTEN characters.
+LEVELS = (1, 1, 2, 3)
+OFTEN = 600
+#: Strength of the assumption that an n-gram says nothing, in texts.
+PRIOR = 20
+#: Punctuation and white space are alike, so that a word begins the same way everywhere.
+PLAIN = np.array([i if chr(i).isalnum() else 32 for i in range(128)], np.uint32)
 
 
 def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed n-grams of each text, and where each text's begin."""
-    texts = [(x or "").lower() for x in texts]
+    """The distinct hashed features of each text, and where each text's begin."""
+    texts = [f" {x.lower()}" if x else "" for x in texts]
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    points = np.where(points < 128, PLAIN[points & np.uint32(127)], points)
     ends = np.cumsum([0, *map(len, texts)])
     hashed, rolling = [], np.zeros(len(points), np.uint32)
     for k in range(max(SIZES)):
@@ -37,11 +47,17 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         rolling ^= rolling >> np.uint32(15)
         if k + 1 in SIZES:
             hashed.append((rolling * FACTOR) >> np.uint32(32 - BITS))
-    out = []
+    out, counts = [], []
     for a, b in zip(ends[:-1], ends[1:]):
         own = np.sort(np.concatenate([x[a : max(a, b - k + 1)] for x, k in zip(hashed, SIZES)]))
-        out.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
-    return np.concatenate([*out, np.zeros(0, np.uint32)]).astype(np.int32), np.cumsum([0, *map(len, out)])
+        starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else np.zeros(0, np.int64)
+        own, times = own[starts], np.diff(starts, append=len(own))
+        out.append(own)
+        for level, least in enumerate(LEVELS[1:], 1):
+            often = own[times >= max(least, (b - a) / OFTEN)]
+            out.append((often * FACTOR + np.uint32(level)) * FACTOR >> np.uint32(32 - BITS))
+        counts.append(sum(map(len, out[-len(LEVELS) :])))
+    return np.concatenate([*out, np.zeros(0, np.uint32)]).astype(np.int32), np.cumsum([0, *counts])
 
 
 def _sums(weights: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -49,7 +65,7 @@ def _sums(weights: np.ndarray, places: np.ndarray, first: np.ndarray) -> np.ndar
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 200) -> tuple[np.ndarray, float]:
+def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 400) -> tuple[np.ndarray, float]:
     """Weights of the n-grams, with the ratios multiplied in, and an intercept."""
     toxic = labels > 0
     if not len(toxic) or toxic.all() or not toxic.any():
@@ -59,7 +75,9 @@ def fit_toxicity(labels: np.ndarray, texts: pa.ChunkedArray, steps: int = 200) -
     first, rows = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(toxic), dtype=np.int32), counts)
     inside = np.bincount(places[toxic[rows]], minlength=1 << BITS)
     all_in = np.bincount(places, minlength=1 << BITS)
-    ratio = np.log((inside + 1) / (toxic.sum() + 2)) - np.log((all_in - inside + 1) / ((~toxic).sum() + 2))
+    # As if each feature had been in PRIOR more texts, of which the usual share is toxic: a few texts prove little.
+    share = toxic.mean()
+    ratio = np.log((inside + PRIOR * share) / share) - np.log((all_in - inside + PRIOR * (1 - share)) / (1 - share))
     ratio[all_in < 3] = 0
     telling = np.abs(ratio) > 0.3  # the rest of the features are left out of the fit: most of the time, hardly any effect
     used = telling[places]

@@ -250,6 +250,67 @@ def test_toxicity_finds_new_forms():
     assert ((score > 0) == labels[400:]).mean() > 0.97
 
 
+def test_toxicity_counts_what_is_rare_elsewhere():
+    rng = random.Random(8)
+
+    def text(marks: int) -> str:
+        words = sentence(rng, 150).split()
+        for _ in range(marks):
+            words.insert(rng.randrange(len(words)), f"zorg{sentence(rng, 1)}")
+        return " ".join(words)
+
+    labels = np.arange(600) % 2
+    texts = [text(7 if k else int(rng.random() < 0.4)) for k in labels]
+    weights, bias = toxicity.fit_toxicity(labels[:400], pa.chunked_array([texts[:400]]))
+    score = toxicity._sums(weights, *toxicity.ngrams(texts[400:])) + bias
+    assert ((score > np.log(7 / 3)) == labels[400:]).mean() > 0.95
+
+
+def test_toxicity_of_odd_texts(spark):
+    rows = [(1, None), (2, ""), (3, "a"), (3, "a"), (None, "x" * 100_000)]
+    weights, bias = toxicity.fit_toxicity(np.array([0, 1]), pa.chunked_array([["fine words", "bad words"]]))
+    got = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), weights, bias).collect()
+    assert len(got) == 5 and all(0 <= r.score <= 1 for r in got)
+    assert toxicity.score_toxicity(spark.createDataFrame([], "doc_id long, text string"), weights, bias).count() == 0
+
+
+def test_best_stretch_of_all():
+    rng = random.Random(9)
+    for _ in range(300):
+        scores = [rng.choice([-3.0, -1.0, 0.0, 1.0, 2.0]) for _ in range(rng.randrange(12))]
+        a, b = page_text.best_stretch(scores)
+        assert sum(scores[a:b]) == max(sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1))
+
+
+LEAD = "word " * 18
+PARTS = {
+    "list": "<ul>" + "<li>point</li>" * 12 + "</ul>",
+    "table": "<table>" + "<tr><td>a</td><td>1</td></tr>" * 8 + "</table>",
+    "links": "<p>" + "<a href='/x'>link</a> " * 14 + "</p>",
+    "short section": "<section><h2>Last</h2><p>two words</p></section>",
+    "class with one furniture word": "<p class='social-history'>some more</p>",
+    "unknown tags": "<x-box><y-box>inner words</y-box></x-box>",
+    "header": "<header class='header'><h2>Own heading</h2></header>",
+}
+
+
+@pytest.mark.parametrize("part", PARTS)
+@pytest.mark.parametrize("last", [False, True])
+def test_articles_stay_whole(part, last):
+    order = [f"<p>{LEAD}</p>", PARTS[part]] if last else [PARTS[part], f"<p>{LEAD}</p>"]
+    page = f"<header><b>Site name</b> and slogan</header><div>Home page</div><article><h1>Head</h1>{''.join(order)}</article><p>{'other ' * 9}</p>"
+    text = page_text.main_text(page, {})
+    inner = re.sub("<[^>]*>", " ", page[page.index("<article>") : page.index("</article>")])
+    assert text.split() == inner.split() and text.startswith("Head\n")
+
+
+def test_long_comments_without_an_article():
+    article = f"<div><h1>Head</h1><p>{'word ' * 60}</p></div>"
+    for name in ("comments", "comment-list", "Comments main"):
+        page = f"<body><header>Site</header>{article}<div class='{name}'><div><p>{'reply ' * 300}</p></div><div>more</div></div></body>"
+        assert page_text.main_text(page, {}) == f"Head\n{('word ' * 60).strip()}"
+
+
 def test_page_text(spark):
     page = lambda n: (
         "<!DOCTYPE html><title>t</title><script>var a='<p>';</script><nav><a href='/'>Home</a></nav><div class='ad'>Buy this now</div>"
