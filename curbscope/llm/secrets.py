@@ -14,6 +14,8 @@ Everything is made of column expressions. Offsets count code points.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,24 +46,64 @@ FALSE_SHARE = 0.01
 BINS = 400
 
 
-SPANS = "array<struct<start:int,end:int,found:string>>"
+#: Arrays are summed up in blocks of this size: adding one value copies only its block.
+BLOCK = 256
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each of the values, numbers from 0 on, what ``join`` makes of all before it, 0 for the first."""
+
+    def run(items: Column, value: Callable[[Column], Column]) -> Column:
+        begin = F.struct(F.lit(0).alias("all"), F.array().cast("array<int>").alias("before"))
+        step = lambda done, x: F.struct(join(done["all"], value(x)).alias("all"), F.concat(done["before"], F.array(done["all"])).alias("before"))
+        return F.aggregate(items, begin, step)
+
+    def blocks(v: Column) -> Column:
+        starts = F.when(F.size(v) > 0, F.sequence(F.lit(1), F.size(v), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: run(F.slice(v, i, F.lit(BLOCK)), lambda x: x))
+
+    def whole(b: Column) -> Column:
+        return F.flatten(F.zip_with(b, run(b, lambda x: x["all"])["before"], lambda x, before: F.transform(x["before"], lambda y: join(before, y))))
+
+    return bind(bind(values, blocks), whole)
 
 
 def _spans(text: Column, pattern: str, whole: Column, inner: Column, least: int = 0) -> Column:
     """The matches of a pattern as (start, end, found), given all of them and the
     part of each that must have ``least`` characters. Where a match starts follows
     from the lengths of what lies between them."""
-    rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), inner.alias("found"))
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(whole))
+    rows = F.zip_with(gaps, F.arrays_zip(whole.alias("whole"), inner.alias("found")), lambda gap, x: F.struct(
+        F.length(gap).alias("gap"), F.length(x["whole"]).alias("length"), x["found"].alias("found")
+    ))
+
+    def placed(rows: Column) -> Column:
+        before = _running(F.transform(rows, lambda x: x["gap"] + x["length"]), lambda a, b: a + b)
+        return F.zip_with(rows, before, lambda x, at: F.struct(
+            (at + x["gap"]).alias("start"), (at + x["gap"] + x["length"]).alias("end"), x["found"].alias("found")
+        ))
+
+    return F.filter(bind(rows, placed), lambda x: F.length(x["found"]) >= least)
 
-    def step(done: Column, row: Column) -> Column:
-        start = done["at"] + F.length(row["gap"])
-        end = start + F.length(row["whole"])
-        span = F.struct(start.alias("start"), end.alias("end"), row["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    spans = F.aggregate(F.slice(rows, 1, F.size(whole)), begin, step, lambda done: done["spans"])
-    return F.when(F.size(whole) > 0, F.filter(spans, lambda x: F.length(x["found"]) >= least)).otherwise(F.array().cast(SPANS))
+def _apart(tokens: Column, base: Column) -> Column:
+    """The tokens that touch no base span. In order of their starts, a token is compared with
+    the furthest end of the base spans before it and with the next start after it."""
+    one = lambda x, end, found: F.struct(x["start"].alias("start"), x["end"].alias("end"), end.alias("base"), found.alias("found"))
+    rows = F.array_sort(F.concat(
+        F.transform(tokens, lambda x: one(x, F.lit(0), x["found"])), F.transform(base, lambda x: one(x, x["end"], F.lit(None).cast("string")))
+    ))
+    last = 2**31 - 1
+
+    def free(rows: Column) -> Column:
+        ends = _running(F.transform(rows, lambda x: x["base"]), F.greatest)
+        back = F.transform(F.reverse(rows), lambda x: F.when(x["base"] > 0, last - x["start"]).otherwise(0))
+        marked = F.zip_with(F.zip_with(rows, ends, lambda x, end: F.struct(x.alias("x"), end.alias("end"))), F.reverse(_running(back, F.greatest)),
+                            lambda y, left: F.struct(y["x"].alias("x"), ((y["end"] <= y["x"]["start"]) & (last - left >= y["x"]["end"])).alias("free")))
+        kept = F.filter(marked, lambda y: y["free"] & (y["x"]["base"] == 0))
+        return F.transform(kept, lambda y: F.struct(y["x"]["start"].alias("start"), y["x"]["end"].alias("end"), y["x"]["found"].alias("found")))
+
+    return bind(rows, free)
 
 
 def _below(z: Column) -> Column:
@@ -131,9 +173,17 @@ def _text(spans: Column) -> Column:
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` (text, any others) with secrets: array of (start, end, kind)
     in order, kind being a place in KINDS. A null text has none. Patterns come
-    first: a random token that touches one of their spans isn't listed again."""
+    first: a random token that touches one of their spans isn't listed again.
+    A column that is called secrets already gives way."""
+    others = [F.col("row")[c].alias(c) for c in documents.columns if c != "secrets"]
+    return _with_secrets(documents).select(*others, "secrets")
+
+
+def _with_secrets(documents: DataFrame) -> DataFrame:
+    """(row, secrets): each document as it came, in one column whose names can't clash."""
     stages = Stages(documents.sparkSession, "secrets")
-    text = F.coalesce("text", F.lit(""))
+    documents = documents.select(F.struct("*").alias("row"))
+    text = F.coalesce("row.text", F.lit(""))
     found = {name: F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(name) for name, p in PATTERNS.items()}
     value = F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)).alias("_value")
     rows = documents.select("*", *found.values(), value)
@@ -143,7 +193,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     order = lambda a, b: F.when((a["start"] < b["start"]) | (a["start"] == b["start"]) & (a["kind"] < b["kind"]), -1).otherwise(1)
     base = F.concat(kind("_assign", 1), kind("_access", 2), kind("_hex", 3))
     rows = rows.select(*documents.columns, base.alias("_base"), "_tokens")
-    free = F.filter("_tokens", lambda x: ~F.exists("_base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
+    free = F.when(F.size("_base") > 0, _apart(F.col("_tokens"), F.col("_base"))).otherwise(F.col("_tokens"))
     tested = F.transform(free, lambda x: F.struct(x["start"], x["end"], randomness(x["found"]).alias("test")))
     length_class = lambda x: F.floor(2 * F.log2(x["end"] - x["start"])).cast("int")
     place = lambda x: F.least(F.floor(-10 * F.log10(x["test"]["p"])), F.lit(BINS)).cast("int")
@@ -178,18 +228,31 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by [SECRET], and
-    n_chars, if there is one, counted anew."""
-    def step(done: Column, x: Column) -> Column:
-        clean = F.col("text").substr(done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        new = F.when(x["start"] >= done["at"], F.concat(done["text"], clean, F.lit("[SECRET]"))).otherwise(done["text"])
-        return F.struct(F.greatest(x["end"], done["at"]).alias("at"), new.alias("text"))
-
-    end = lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.length("text")))
-    text = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, end)
-    out = find_secrets(documents).withColumn("text", F.when(F.size("secrets") > 0, text).otherwise(F.col("text")))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars")))
-    return out.select(documents.columns)
+    n_chars, if there is one, counted anew. Other columns stay as they are."""
+    text = F.col("row.text")
+    done = _running(F.transform("secrets", lambda x: x["end"]), F.greatest)
+    spans = F.zip_with("secrets", done, lambda x, at: F.struct(x["start"].alias("start"), x["end"].alias("end"), at.alias("at")))
+
+    def clean(rows: Column) -> Column:
+        """The text without its secrets, given each with the place up to which the text is done before
+        it. A block of secrets reads its own part of the text, not all of it for each secret."""
+        piece = lambda part, start, x: F.when(
+            x["start"] >= x["at"], F.concat(part.substr(x["at"] - start + 1, x["start"] - x["at"]), F.lit("[SECRET]"))
+        ).otherwise("")
+
+        def block(some: Column) -> Column:
+            start, end = F.get(some, F.lit(0))["at"], F.array_max(F.transform(some, lambda x: x["end"]))
+            return bind(text.substr(start + 1, end - start), lambda part: F.array_join(F.transform(some, lambda x: piece(part, start, x)), ""))
+
+        blocks = F.transform(F.sequence(F.lit(1), F.size(rows), F.lit(BLOCK)), lambda i: bind(F.slice(rows, i, F.lit(BLOCK)), block))
+        rest = text.substr(F.array_max(F.transform(rows, lambda x: x["end"])) + 1, F.length(text))
+        return F.array_join(F.concat(blocks, F.array(rest)), "")
+
+    found = F.size("secrets") > 0
+    redacted = F.when(found, bind(spans, clean)).otherwise(text)
+    out = _with_secrets(documents).select("row", found.alias("found"), redacted.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.when(F.col("found"), F.length("text")).otherwise(F.col("row")["n_chars"]) if "n_chars" in documents.columns else None}
+    return out.select(*((new[c] if c in new else F.col("row")[c]).alias(c) for c in documents.columns))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -134,6 +134,31 @@ def test_secrets(spark):
     assert clean[2] is None and clean[4] == rows[4][1]
 
 
+def test_base_spans_equal_those_of_python(spark, data_dir):
+    rows = spark.read.parquet(f"{data_dir}/odd/documents.parquet").select("doc_id", "text")
+    letters = "password secret= token: AKIA 0123456789abcdef Zé \n'\"".split(" ")
+    rng = random.Random(10)
+    made_up = [(-i - 1, "".join(rng.choice(letters) * rng.randrange(1, 4) for _ in range(rng.choice([5, 40, 900])))) for i in range(60)]
+    rows = rows.unionAll(spark.createDataFrame(made_up, rows.schema))
+    for r in secrets.find_secrets(rows).collect():
+        want = set()
+        for kind, pattern, least in ((1, secrets.ASSIGN, 8), (2, secrets.ACCESS, 0), (3, secrets.HEX, 0)):
+            matches = re.finditer(pattern, r.text or "")
+            want |= {(m.start(), m.end(), kind) for m in matches if len(m[2] if kind == 1 else m[0]) >= least}
+        assert {tuple(x) for x in r.secrets if x.kind < 4} == want
+
+
+def test_secrets_in_a_long_text_and_clashing_names(spark):
+    # Made-up credentials.
+    line = "an ordinary_token_of_some_length and password=hunter2hunter2 é\n"
+    names = ["secrets", "_base", "_limits", "_tokens", "_tested", "row", "stays", "key", "_key"]
+    rows = [(1, line * 20_000, *names), (2, None, *names), (3, "", *names), (3, "", *names)]
+    schema = ", ".join(["doc_id long, text string", *(f"{n} string" for n in names)])
+    got = secrets.redact_secrets(spark.createDataFrame(rows, schema)).collect()
+    want = [(1, line.replace("password=hunter2hunter2", "[SECRET]") * 20_000, *names), *rows[1:]]
+    assert sorted(map(tuple, got), key=lambda r: r[0]) == want
+
+
 def test_random_key_after_an_equals_sign(spark):
     # a key made up for this test, after names that no pattern knows
     key = "q7Zt0VxK2mPdR9sLwB4nYc8HfJ3gTa6UeXi1oM5vD-kQzWbN"
