@@ -25,11 +25,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_key", F.xxhash64("text"))
+    """Each document in one column, whose names can't clash with those beside it."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("key"))
 
 
 def _same_row(docs: DataFrame, found: DataFrame):
-    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (docs["_key"] == found["text_key"])
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (docs["key"] == found["text_key"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +44,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     found = stages.side(rows.filter("not stays or copies > 1").select("doc_id", "text_key", "stays"), "changed")
     docs = _keyed(docs)
     marked = docs.join(found, _same_row(docs, found), "left").select(docs["*"], "stays")
-    repeated = marked.filter("stays").dropDuplicates(["doc_id", "_key"])  # the same row several times
-    return marked.filter("stays is null").unionAll(repeated).drop("_key", "stays")
+    repeated = marked.filter("stays").dropDuplicates(["doc_id", "key"])  # the same row several times
+    return marked.filter("stays is null").unionAll(repeated).select("row.*")
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     found = contained_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id", "text_key").distinct()
     found = Stages(spark, "leaking").side(found, "documents")
     docs = _keyed(docs)
-    return docs.join(found, _same_row(docs, found), "left_anti").drop("_key")
+    return docs.join(found, _same_row(docs, found), "left_anti").select("row.*")
 
 
 def no_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
