@@ -83,7 +83,8 @@ def _spans(text: Column, pattern: str, whole: Column, inner: Column, least: int
             (at + x["gap"]).alias("start"), (at + x["gap"] + x["length"]).alias("end"), x["found"].alias("found")
         ))
 
-    return F.filter(bind(rows, placed), lambda x: F.length(x["found"]) >= least)
+    spans = F.filter(bind(rows, placed), lambda x: F.length(x["found"]) >= least)
+    return F.when(F.size(whole) > 0, spans).otherwise(F.array().cast("array<struct<start:int,end:int,found:string>>"))
 
 
 def _apart(tokens: Column, base: Column) -> Column:
