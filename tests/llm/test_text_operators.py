@@ -253,6 +253,14 @@ def test_exact_search(spark):
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_exact_search_with_products_beyond_64_bits(spark):
+    least = -(2**63)
+    rows = [(0, [3, 1]), (1, [2, 5]), (2, [least, 7]), (3, [-(2**62), 1]), (4, [1, 1]), (5, [2**62, -1])]
+    table = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    got = exact_search.top_rows(table.filter("vec_id = 0"), table, 5).orderBy("rank").collect()
+    assert [tuple(r)[2:] for r in got] == [(5, 2**63 - 1), (1, 11), (4, 4), (2, least), (3, least)]
+
+
 def test_ordered_grades():
     rng, words = random.Random(4), {0: "bad", 1: "poor", 2: "good", 3: "great"}
     grades = np.array([i % 4 for i in range(400)])
