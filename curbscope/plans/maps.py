@@ -79,7 +79,7 @@ def _estimates(spark: SparkSession, root: str) -> DataFrame:
         sm = severity_model(spark, root)
         n = len(M.feature_names(sm.vocab))
         cold = G.cold_start_features(shapes, G.missing_areas(shapes, area_summary(spark, root)), n)
-        return G.estimated_scores(M.predict_arrays(sm.model, cold)).persist()
+        return G.estimated_scores(M.predict_arrays(sm.model, cold, sm.vocab)).persist()
 
     return context._memo(spark, ("estimates", root), build)
 

@@ -40,6 +40,20 @@ def test_saved_forest_predicts_the_same(spark, issues, scratch):
     assert {r.feature for r in top} <= {"type_Obstacle", "type_Other"} and top[0].importance >= top[1].importance
 
 
+def test_equal_issues_are_fitted_and_scored_once(spark, issues, monkeypatch):
+    from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+
+    copies = issues.crossJoin(spark.range(50).select()).persist()
+    vocab, seen = M.vocabulary_list(copies), []
+    rows = M.with_features(copies, vocab)
+    fit, transform = RandomForestRegressor.fit, RandomForestRegressionModel.transform
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, df: (seen.append(df.count()), fit(self, df))[1])
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda self, df: (seen.append(df.count()), transform(self, df))[1])
+    got = M.predict(M.fit_forest(rows, vocab, numTrees=5), rows, vocab).collect()
+    assert seen == [issues.count() * M.EQUAL_ROWS, issues.count()]
+    assert len(got) == 50 * issues.count() and all(abs(r.severity_num - r.predicted_severity) < 0.6 for r in got)
+
+
 def test_gain_without_leak(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = {r.features: r for r in severity.severity_model_gain(spark, root).collect()}
