@@ -49,7 +49,9 @@ def test_equal_issues_are_fitted_and_scored_once(spark, issues, monkeypatch):
     fit, transform = RandomForestRegressor.fit, RandomForestRegressionModel.transform
     monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, df: (seen.append(df.count()), fit(self, df))[1])
     monkeypatch.setattr(RandomForestRegressionModel, "transform", lambda self, df: (seen.append(df.count()), transform(self, df))[1])
-    got = M.predict(M.fit_forest(rows, vocab, numTrees=5), rows, vocab).collect()
+    model = M.fit_forest(rows, vocab, numTrees=5)
+    got = M.predict(model, rows, vocab).collect()
+    assert " in {" not in model.stages[-1].toDebugString  # measured features are split by order, not as categories
     assert seen == [issues.count() * M.EQUAL_ROWS, issues.count()]
     assert len(got) == 50 * issues.count() and all(abs(r.severity_num - r.predicted_severity) < 0.6 for r in got)
 
