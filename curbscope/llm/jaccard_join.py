@@ -12,8 +12,9 @@ a threshold. No link is lost to a cap, and no group is spelled out pair by pair:
    are joined to components.
 4. Buckets that still hold several components are searched with an R-tree over
    vectors of group counts. The summed minima of two vectors bound the overlap
-   from above, for a tree node as for a set. What survives is verified at once, and
-   only links that join two components leave the task.
+   from above, for a tree node as for a set. The vectors travel first; texts, which are
+   many times larger, follow only for sets that can be similar to another. These are
+   verified in place, and only links that join two components leave the task.
 
 How common a shingle is comes from counters of a fixed number, so shingles share them
 in large corpora. That changes how many sets meet, never which links are found.
@@ -32,7 +33,7 @@ from curbscope.llm.components import connected_components
 from curbscope.llm.stages import Stages
 from curbscope.llm.texts import U, chunks, mix, shingle_sets
 
-COORDINATES = 256
+COORDINATES = 1024
 #: Sets, and shingles, that are searched with one tree, about.
 BLOCK, BLOCK_SHINGLES = 2048, 1 << 20
 #: Counters of shingles, and how many travel in one row.
@@ -59,9 +60,18 @@ def count_vector(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles % U(COORDINATES)).astype(np.int64), minlength=COORDINATES)
 
 
+def packed_vector(counts: np.ndarray) -> bytes:
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpacked_vectors(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, f"u{len(x) // COORDINATES}").astype(np.int32) for x in column.to_pylist()]
+
+
 def _profiles(words: int):
-    """The size and name of every document's set; and, in rows of their own, how often
-    the shingles of each counter occur in the task's distinct sets."""
+    """The size and name of every document's set, and the count vector of each set that is
+    new to the task; and, in rows of their own, how often the shingles of each counter
+    occur in the task's distinct sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -73,21 +83,24 @@ def _profiles(words: int):
             del waiting[1:]
 
         def rows(n: int, **given: pa.Array) -> pa.RecordBatch:
-            kinds = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "block": pa.int32(), "counts": pa.binary()}
+            kinds = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "vector": pa.binary(), "block": pa.int32(), "counts": pa.binary()}
             return pa.RecordBatch.from_arrays([given.get(name, pa.nulls(n, kind)) for name, kind in kinds.items()], list(kinds))
 
         for batch in (part for whole in batches for part in chunks(whole)):
-            sizes, ids = [], []
+            sizes, ids, vectors = [], [], []
             for own in shingle_sets(batch.column("text"), words):
                 sizes.append(len(own))
                 ids.append(set_name(own) if len(own) else None)
+                vectors.append(None)
                 if len(own) and ids[-1] not in seen:
+                    vectors[-1] = packed_vector(count_vector(own))
                     waiting.append((own % U(COUNTERS)).astype(np.int32))
                     if len(seen) < REMEMBERED:
                         seen.add(ids[-1])
             if sum(map(len, waiting)) > 1 << 20:
                 count()
-            yield rows(len(ids), doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), n_shingles=pa.array(sizes, pa.int64()), set_id=pa.array(ids, pa.int64()))
+            made = {"n_shingles": pa.array(sizes, pa.int64()), "set_id": pa.array(ids, pa.int64()), "vector": pa.array(vectors, pa.binary())}
+            yield rows(len(ids), doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), **made)
         count()
         blocks = [x for x in range(COUNTERS // COUNTER_ROW) if counts[x * COUNTER_ROW : (x + 1) * COUNTER_ROW].any()]
         narrow = np.min_scalar_type(counts.max())
@@ -217,8 +230,24 @@ def joining_links(sets: list[np.ndarray], labels: list[int], stored: np.ndarray,
     return links
 
 
-def _links(words: int, percent: int):
-    """The joining links of every (key, i, j), from rows sorted by these."""
+def possible_links(counts: list[np.ndarray], labels: list[int], stored: np.ndarray, asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links through which all sets hang together that can be similar by their count
+    vectors, between ``stored`` and ``asked`` and across components."""
+    points = np.stack(counts)
+    tree, links = CountTree(points[stored]), []
+    component, group = np.unique(labels, return_inverse=True)[1], np.arange(len(points))
+    for q in asked.tolist():
+        hits = stored[tree.search(points[q], percent)]
+        for hit in hits[(component[hits] != component[q]) & (group[hits] != group[q])].tolist():
+            if group[hit] != group[q]:
+                links.append((hit, q))
+                group[group == group[hit]] = group[q]
+    return links
+
+
+def _links(find, column: str, sets_of, percent: int):
+    """The links that ``find`` returns for every (key, i, j), from rows sorted by these.
+    ``sets_of`` makes a set, or what stands for it, from each value of ``column``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[int, int]] = []
@@ -228,12 +257,12 @@ def _links(words: int, percent: int):
             (i, j), sets = rows[0][3:5], [r[5] for r in rows]
             stored, asked = np.flatnonzero(block == i), np.flatnonzero(block == j)
             if len(stored) and len(asked):
-                found.extend((int(ids[a]), int(ids[b])) for a, b in joining_links(sets, labels, stored, asked, percent))
+                found.extend((int(ids[a]), int(ids[b])) for a, b in find(sets, labels, stored, asked, percent))
 
         at, rows = None, []
-        for batch in (part for whole in batches for part in chunks(whole)):
+        for batch in (part for whole in batches for part in chunks(whole, column)):
             columns = [batch.column(c).to_pylist() for c in ("key", "i", "j", "set_id", "label", "block")]
-            for key, i, j, *row, own in zip(*columns, shingle_sets(batch.column("text"), words)):
+            for key, i, j, *row, own in zip(*columns, sets_of(batch.column(column))):
                 if (key, i, j) != at and rows:
                     search(rows)
                     rows = []
@@ -248,6 +277,25 @@ def _links(words: int, percent: int):
     return run
 
 
+def _searched(groups: DataFrame, sets: DataFrame, run) -> DataFrame:
+    """The links (a, b) that ``run`` finds in ``groups`` with what ``sets`` has of each set."""
+    groups = groups.join(sets, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+    return groups.mapInArrow(run, "a long, b long")
+
+
+def _can_be_similar(pairs: DataFrame, vectors: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose count vectors allow them to be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in chunks(whole, "vector_a")):
+            both = zip(*(unpacked_vectors(batch.column(x)) for x in ("vector_a", "vector_b")))
+            near = [(100 + percent) * int(np.minimum(one, two).sum()) >= percent * int(one.sum() + two.sum()) for one, two in both]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    first, second = (vectors.select(F.col("set_id").alias(x), F.col("vector").alias(f"vector_{x}")) for x in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "vector_a", "vector_b").mapInArrow(run, "a long, b long")
+
+
 def _texts_of(wanted: DataFrame, documents: DataFrame, profiles: DataFrame, stages: Stages) -> DataFrame:
     """(set_id, text) of the ``wanted`` sets, each from one document that has it. Texts
     travel instead of shingles: they are compressed to less than half their size."""
@@ -304,16 +352,21 @@ def _members(buckets: DataFrame, labels: DataFrame, sizes: DataFrame, stages: St
         .select("bucket.*", _blocks("size", "shingles").alias("blocks"))
     )
     named = stages.keep(named.join(mixed, "key"), "mixed")
-    meeting = connected_components(named.select(F.col("first").alias("a"), F.col("set_id").alias("b")), stages)
-    meeting = named.select("set_id", "label", "n_shingles").distinct().join(meeting.toDF("set_id", "meeting"), "set_id")
-    few = meeting.groupBy("meeting").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
-    meeting = stages.keep(meeting.join(few.select("meeting", (_blocks("size", "shingles") == 1).alias("few")), "meeting"), "meeting")
-
-    many = named.join(meeting.filter("not few").select("set_id"), "set_id").withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
+    many = named.withColumn("block", F.pmod(F.hash("set_id"), "blocks"))
     many = many.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    many = many.select("key", "set_id", "label", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    whole = F.lit(0)
-    few = meeting.filter("few").select(F.col("meeting").alias("key"), "set_id", "label", whole.alias("block"), whole.alias("i"), whole.alias("j"))
+    many = many.select("key", "set_id", "label", "n_shingles", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return _grouped(many, named.select(F.col("first").alias("a"), F.col("set_id").alias("b")), stages, "meeting")
+
+
+def _grouped(groups: DataFrame, links: DataFrame, stages: Stages, name: str) -> DataFrame:
+    """The sets of ``groups`` that ``links`` reach, in one group for all that hang together
+    by them. Sets of which too many do stay in the groups they have."""
+    meeting = connected_components(links, stages).toDF("set_id", "meeting").distinct()
+    meeting = groups.select("set_id", "label", "n_shingles").distinct().join(meeting, "set_id")
+    few = meeting.groupBy("meeting").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+    meeting = stages.keep(meeting.join(few.select("meeting", (_blocks("size", "shingles") == 1).alias("few")), "meeting"), name)
+    many, whole = groups.join(meeting.filter("not few").select("set_id"), "set_id").select(groups.columns), F.lit(0)
+    few = meeting.filter("few").select(F.col("meeting").alias("key"), "set_id", "label", "n_shingles", whole.alias("block"), whole.alias("i"), whole.alias("j"))
     return few.unionAll(many)
 
 
@@ -332,7 +385,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     spark = documents.sparkSession
     stages = Stages(spark, "jaccard")
     documents = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    schema = "doc_id long, text_key long, n_shingles long, set_id long, block int, counts binary"
+    schema = "doc_id long, text_key long, n_shingles long, set_id long, vector binary, block int, counts binary"
     profiles = stages.keep(documents.mapInArrow(_profiles(words), schema), "profiles")
     commonness = spark.sparkContext.broadcast(_commonness(profiles))
     rows = profiles.filter("block is null").select("doc_id", "text_key", "n_shingles", "set_id")
@@ -342,14 +395,18 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     sizes = buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
     sizes = stages.keep(sizes, "sizes")
-    starts = stages.keep(_first_pairs(buckets, sizes, percent), "first-pairs")
+    vectors = profiles.filter("vector is not null").select("set_id", "vector").join(sizes.select("set_id"), "set_id", "left_semi")
+    vectors = stages.keep(vectors.dropDuplicates(["set_id"]), "vectors")
+    starts = stages.keep(_can_be_similar(_first_pairs(buckets, sizes, percent), vectors, percent), "first-pairs")
     texts = _texts_of(starts.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), documents, rows, stages)
     links = stages.keep(_verified(starts, texts, words, percent), "first-links")
     labels = connected_components(links, stages)
     open_sets = stages.keep(_members(buckets, labels, sizes, stages), "open-sets")
-    texts = _texts_of(open_sets.select("set_id").distinct(), documents, rows, stages)
-    open_sets = open_sets.join(texts, "set_id").repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-    links = stages.keep(links.unionAll(open_sets.mapInArrow(_links(words, percent), "a long, b long")), "links")
+    possible = stages.keep(_searched(open_sets, vectors, _links(possible_links, "vector", unpacked_vectors, percent)), "possible")
+    near_sets = stages.keep(_grouped(open_sets, possible, stages, "near"), "near-sets")
+    texts = _texts_of(near_sets.select("set_id").distinct(), documents, rows, stages)
+    verified = _searched(near_sets, texts, _links(joining_links, "text", lambda column: shingle_sets(column, words), percent))
+    links = stages.keep(links.unionAll(verified), "links")
     labels = connected_components(links, stages)
 
     # the smallest doc_id of each component, worked out on distinct sets: copies join only at the end
@@ -358,7 +415,7 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     named = named.join(named.groupBy("group_id").agg(F.min("least").alias("component_id")), "group_id")
     found = rows.join(stages.keep(named.select("set_id", "group_id", "component_id"), "groups"), "set_id", "left")
     own = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    stages.drop("buckets", "sizes", "first-pairs", "mixed", "meeting", "open-sets", "links")
+    stages.drop("buckets", "sizes", "first-pairs", "mixed", "meeting", "open-sets", "links", "vectors", "possible", "near", "near-sets")
     return found.select("doc_id", "text_key", "n_shingles", own.alias("component_id"), "group_id")
 
 

@@ -80,6 +80,22 @@ def test_near_copy_groups(documents, texts, words, percent, block, monkeypatch):
     assert Counter(map(tuple, got)) == want
 
 
+def test_texts_travel_only_for_sets_that_can_be_similar(spark, monkeypatch):
+    rng, asked, texts_of = random.Random(8), [], jaccard_join._texts_of
+    passage = sentence(rng, 30)
+    rows = [f"{passage} {sentence(rng, 90)}" for _ in range(12)]  # these share a passage, no more
+    rows += [f"{rows[0]} end", f"{rows[1]} end"]
+
+    def noted(wanted, *others):
+        asked.append(wanted.count())
+        return texts_of(wanted, *others)
+
+    monkeypatch.setattr(jaccard_join, "_texts_of", noted)
+    got = jaccard_join.jaccard_groups(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), 3, 90)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i for i in range(12)} | {12: 0, 13: 1}
+    assert all(n <= 4 for n in asked)
+
+
 def test_similar_sets_share_one_of_their_first_shingles():
     rng = np.random.default_rng(7)
     for percent, common, others in ((80, 80, 10), (80, 28, 3), (90, 90, 5), (60, 30, 10), (90, 9, 0), (80, 1, 0)):
