@@ -6,8 +6,10 @@ runs pass. The automata are cut by their first two words into ranges; those of a
 are united, with the weights of equal paths summed, and what stays rare is pruned. To
 score a phrase, its parts are looked up by composing them with the automaton of their range.
 
-Only words that are frequent themselves can be part of a frequent phrase. Tasks know
-them by a bitmap of a fixed size: it misses none and lets few others through, so its
+Only pairs of neighbours that are frequent themselves can be part of a frequent phrase,
+and only frequent words of such a pair. So words are counted first, then pairs of
+frequent words, and automata hold nothing but runs of frequent pairs. Tasks know both by
+bitmaps of a fixed size: these miss none and let few others through, so their
 size changes the work, never the result.
 """
 
@@ -26,7 +28,7 @@ from curbscope.llm.stages import Stages
 from curbscope.llm.texts import IS_SPACE, U, chunks, mix, stretch_hashes, text_bytes, word_bounds
 
 LONGEST, LEAST, TOP = 5, 100, 2000
-#: Bits of the bitmap of frequent words.
+#: Bits of the bitmaps of frequent words and pairs.
 BITMAP = 1 << 25
 #: Words that a task counts at once, and words of text for each range of automata.
 AT_ONCE, PER_RANGE = 1 << 19, 1 << 20
@@ -147,9 +149,18 @@ def sorted_runs(columns: list[np.ndarray]) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
+def pair_labels(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first * U(3) + second)
+
+
 def range_of(first: np.ndarray, second: np.ndarray, ranges: int) -> np.ndarray:
     """The range that paths beginning with these two labels belong to."""
-    return ((mix(first * U(3) + second) >> U(32)) * U(ranges) >> U(32)).astype(np.int64)
+    return ((pair_labels(first, second) >> U(32)) * U(ranges) >> U(32)).astype(np.int64)
+
+
+def is_set(bitmap: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    slot = (labels % U(BITMAP)).astype(np.int32)
+    return bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
 def _labelled(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,16 +203,44 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def _automata(bitmap, ranges: int, longest: int):
-    """Automata of the task's runs of frequent words, cut by range; and, in rows
-    without a range, the words behind new labels."""
+def _neighbours(labels: np.ndarray, piece: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of frequent words that follow each other within a piece: where the first one stands, and the pair's label."""
+    kept = is_set(words, labels)
+    at = np.flatnonzero(kept[:-1] & kept[1:] & (piece[1:] == piece[:-1]))
+    return at, pair_labels(labels[at], labels[at + 1])
+
+
+def _pair_counts(frequent_words):
+    """How often each pair of frequent words occurs in the task's texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, known = bitmap.value.ravel(), np.zeros(0, U)
+        words, waiting = frequent_words.value.ravel(), [np.zeros(0, U)]
+
+        def counted() -> pa.RecordBatch:
+            pairs, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            del waiting[1:]
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts.astype(np.int64))], ["label", "n"])
+
+        for batch in (part for whole in batches for part in chunks(whole)):
+            *_, labels, piece = _labelled(batch)
+            waiting.append(_neighbours(labels, piece, words)[1])
+            if sum(map(len, waiting)) >= AT_ONCE:
+                yield counted()
+        yield counted()
+
+    return run
+
+
+def _automata(frequent_words, frequent_pairs, ranges: int, longest: int):
+    """Automata of the task's runs of frequent pairs, cut by range; and, in rows
+    without an automaton, the words behind new labels, dealt to all ranges."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words_set, pairs_set, known = frequent_words.value.ravel(), frequent_pairs.value.ravel(), np.zeros(0, U)
         waiting: list[list[np.ndarray]] = []
 
         def rows(ranges=(), automata=(), labels=(), languages=(), words=()) -> pa.RecordBatch:
-            n = max(len(ranges), len(labels))
+            n = len(ranges)
             columns = ((ranges, pa.int32()), (automata, pa.binary()), (labels, pa.int64()), (languages, pa.string()), (words, pa.string()))
             return pa.RecordBatch.from_arrays([pa.array(x if len(x) else [None] * n, t) for x, t in columns], ["range", "automaton", "label", "lang", "word"])
 
@@ -228,8 +267,9 @@ def _automata(bitmap, ranges: int, longest: int):
             data, starts, ends, labels, piece = _labelled(batch)
             if not len(labels):
                 continue
-            slot = (labels % U(BITMAP)).astype(np.int32)
-            kept = frequent[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+            at, pairs = _neighbours(labels, piece, words_set)
+            at, goes_on, kept = at[is_set(pairs_set, pairs)], np.zeros(len(labels), bool), np.zeros(len(labels), bool)
+            goes_on[at] = kept[at] = kept[at + 1] = True
             unseen, first = np.unique(labels[kept], return_index=True)
             fresh = ~np.isin(unseen, known, assume_unique=True)
             if fresh.any():
@@ -238,10 +278,9 @@ def _automata(bitmap, ranges: int, longest: int):
                 words = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())]
                 offsets = text_bytes(batch.column("text"))[1]
                 text = np.searchsorted(offsets, starts[at], "right") - 1
-                yield rows(labels=unseen[fresh].view(np.int64), languages=batch.column("lang").take(pa.array(text)), words=words)
-            goes_on = np.append(kept[:-1] & kept[1:] & (piece[1:] == piece[:-1]), False)
-            if goes_on.any():
-                waiting.append([labels, goes_on])
+                yield rows((unseen[fresh] % U(ranges)).astype(np.int32), labels=unseen[fresh].view(np.int64), languages=batch.column("lang").take(pa.array(text)), words=words)
+            if len(at):
+                waiting.append([labels[kept], goes_on[kept]])
             if sum(len(x[0]) for x in waiting) >= AT_ONCE:
                 yield built()
         if waiting:
@@ -253,7 +292,8 @@ def _automata(bitmap, ranges: int, longest: int):
 def _frequent_phrases(ranges: int, least: int):
     """From automata sorted by range: the united one of each range without what is rarer
     than ``least``; and in rows of their own its phrases, with how often their beginnings
-    of two words and more occur, and the ranges of their endings of two words and more."""
+    of two words and more occur, and the ranges of their endings of two words and more.
+    Rows with the words behind labels pass through."""
     numbers = pa.list_(pa.int64())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,7 +302,10 @@ def _frequent_phrases(ranges: int, least: int):
         def rows(n: int, automata: list | None, lists: list, a: np.ndarray | None) -> pa.RecordBatch:
             lists = [pa.array(list(x), numbers) for x in lists] or [pa.nulls(n, numbers)] * 3
             columns = [pa.array([open_range] * n, pa.int32()), pa.array(automata or [None] * n, pa.binary()), *lists]
-            return pa.RecordBatch.from_arrays([*columns, pa.nulls(n, pa.int64()) if a is None else pa.array(a)], ["range", "automaton", "words", "firsts", "endings", "a"])
+            return whole_rows([*columns, pa.nulls(n, pa.int64()) if a is None else pa.array(a), pa.nulls(n, pa.int64()), *[pa.nulls(n, pa.string())] * 2])
+
+        def whole_rows(columns: list[pa.Array]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(columns, ["range", "automaton", "words", "firsts", "endings", "a", "label", "lang", "word"])
 
         def united() -> Iterator[pa.RecordBatch]:
             whole = CountAutomaton.union(parts).pruned(least)
@@ -274,6 +317,11 @@ def _frequent_phrases(ranges: int, least: int):
                 yield rows(len(labels), None, [labels.view(np.int64), weights[:, 1:-1], endings], weights[:, -1])
 
         for batch in batches:
+            spelled = batch.filter(batch.column("label").is_valid())
+            if n := len(spelled):
+                empty = [pa.nulls(n, pa.binary()), *[pa.nulls(n, numbers)] * 3, pa.nulls(n, pa.int64())]
+                yield whole_rows([spelled.column("range"), *empty, *(spelled.column(x) for x in ("label", "lang", "word"))])
+            batch = batch.filter(batch.column("automaton").is_valid())
             for at, dumped in zip(batch.column("range").to_pylist(), batch.column("automaton")):
                 if at != open_range and parts:
                     yield from united()
@@ -323,16 +371,17 @@ def find_phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAS
     totals = counts.filter("label is null").select("lang", F.col("f").alias("n"))
     ranges = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // PER_RANGE
     frequent = counts.filter(F.col("label").isNotNull() & (F.col("f") >= least)).select("label", "f")
-    bitmap = spark.sparkContext.broadcast(_bitmap(frequent))
-
-    found = documents.mapInArrow(_automata(bitmap, ranges, longest), "range int, automaton binary, label long, lang string, word string")
-    found = stages.keep(found, "automata")
-    words = found.filter("label is not null").groupBy("label").agg(F.first("lang").alias("lang"), F.first("word").alias("word"))
+    frequent_words = spark.sparkContext.broadcast(_bitmap(frequent))
+    pairs = documents.mapInArrow(_pair_counts(frequent_words), "label long, n long").groupBy("label").agg(F.sum("n").alias("f"))
+    frequent_pairs = spark.sparkContext.broadcast(_bitmap(pairs.filter(F.col("f") >= least)))
+
+    found = documents.mapInArrow(_automata(frequent_words, frequent_pairs, ranges, longest), "range int, automaton binary, label long, lang string, word string")
+    found = found.repartition("range").sortWithinPartitions("range")
+    schema = "range int, automaton binary, words array<long>, firsts array<long>, endings array<long>, a long, label long, lang string, word string"
+    united = stages.keep(found.mapInArrow(_frequent_phrases(ranges, least), schema), "united")
+    words = united.filter("label is not null").groupBy("label").agg(F.first("lang").alias("lang"), F.first("word").alias("word"))
     words = words.join(frequent, "label")
-    automata = found.filter("range is not null").select("range", "automaton").repartition("range").sortWithinPartitions("range")
-    schema = "range int, automaton binary, words array<long>, firsts array<long>, endings array<long>, a long"
-    united = stages.keep(automata.mapInArrow(_frequent_phrases(ranges, least), schema), "united")
-    phrases = united.filter("words is not null").drop("automaton")
+    phrases = united.filter("words is not null").select("range", "words", "firsts", "endings", "a")
 
     wanted = phrases.select("words", F.posexplode("endings").alias("cut", "range"))
     wanted = wanted.select(F.col("range").cast("int"), "words", (F.col("cut") + 1).alias("cut"), F.expr("slice(words, cut + 2, size(words))").alias("ending"))

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from curbscope.llm import phrases
 from curbscope.llm.phrases import CountAutomaton, top_phrases
 
 FOLD = {c: c + 32 for c in range(65, 91)}
@@ -50,6 +51,23 @@ def test_top_phrases(spark):
     assert top_phrases(table.filter("false")).count() == 0
 
 
+def test_runs_of_rare_pairs_are_not_stored(spark, monkeypatch):
+    rng, stored, keep = random.Random(4), [], phrases.Stages.keep
+
+    def noted(self, table, name):
+        table = keep(self, table, name)
+        if "automaton" in table.columns:
+            stored.append(table.selectExpr("sum(length(automaton))").first()[0])
+        return table
+
+    monkeypatch.setattr(phrases.Stages, "keep", noted)
+    words = [f"w{i}" for i in range(50)]  # each is frequent, but hardly any pair of them
+    rows = [(" ".join(rng.choice(words) for _ in range(100)) + ", well known", "en") for _ in range(200)]
+    got = top_phrases(spark.createDataFrame(rows, "text string, lang string"), least=100).collect()
+    assert [r.phrase for r in got] == ["well known"]
+    assert stored and sum(stored) < 5000
+
+
 def test_automata_unite_and_compose():
     rng, everything = np.random.default_rng(1), Counter()
     parts = []
