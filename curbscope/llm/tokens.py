@@ -14,8 +14,9 @@ import tiktoken
 from curbscope.llm.texts import once
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces of text whose ids a process remembers (about 100 bytes each).
-REMEMBERED = 1_000_000
+#: Pieces of text whose ids a process remembers. Frequent ones come early; more would
+#: mostly be rare words that hardly return.
+REMEMBERED = 250_000
 
 
 class Tokenizer:

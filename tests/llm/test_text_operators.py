@@ -20,6 +20,7 @@ from curbscope.llm import benchmark_leaks, exact_search, jaccard_join, packing,
 from curbscope.llm.chat_template import TemplateError, compile_template, escape, fold, parse, unescape
 from curbscope.llm.conversations import conversation_digests, format_conversations
 from curbscope.llm.stages import Stages
+from curbscope.llm.tokens import tokenizer
 
 SCHEMA = "doc_id long, text string, source string, label string"
 
@@ -96,6 +97,14 @@ def test_texts_travel_only_for_sets_that_can_be_similar(spark, monkeypatch):
     assert all(n <= 4 for n in asked)
 
 
+def test_tokenizer_remembers_a_bounded_number_of_pieces():
+    encoder = tokenizer()
+    text = " ".join(f"x{i}" for i in range(300_000))
+    first = encoder.encode(text)
+    assert len(encoder.known) <= 250_000
+    assert encoder.encode(text) == first == encoder._whole(text)
+
+
 def test_similar_sets_share_one_of_their_first_shingles():
     rng = np.random.default_rng(7)
     for percent, common, others in ((80, 80, 10), (80, 28, 3), (90, 90, 5), (60, 30, 10), (90, 9, 0), (80, 1, 0)):
