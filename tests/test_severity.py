@@ -56,6 +56,24 @@ def test_equal_issues_are_fitted_and_scored_once(spark, issues, monkeypatch):
     assert len(got) == 50 * issues.count() and all(abs(r.severity_num - r.predicted_severity) < 0.6 for r in got)
 
 
+def test_combinations_with_one_hash_keep_their_predictions(spark, issues, monkeypatch):
+    from pyspark.sql import functions as F
+
+    vocab = M.vocabulary_list(issues)
+    rows = M.with_features(issues, vocab)
+    model = M.fit_forest(rows, vocab, numTrees=5)
+    values = lambda: sorted((r.label_id, r.severity_num, r.predicted_severity) for r in M.predict(model, rows, vocab).collect())
+    want, keys = values(), M._keys
+    monkeypatch.setattr(M, "_keys", lambda inputs: iter([F.lit(7).cast("long"), next(keys(inputs))]))
+    assert values() == want and len(want) == issues.count()
+
+
+def test_split_is_exact_and_seeded(spark, issues):
+    rows = issues.unionAll(issues.limit(100))  # some rows repeat
+    draw = lambda df: sorted(map(str, M.exact_split(df).filter("split = 'test'").collect()))
+    assert draw(rows) == draw(rows.repartition(5)) and len(draw(rows)) == -(-rows.count() // 5)
+
+
 def test_gain_without_leak(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = {r.features: r for r in severity.severity_model_gain(spark, root).collect()}
