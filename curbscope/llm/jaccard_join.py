@@ -6,8 +6,9 @@ a threshold. No link is lost to a cap, and no group is spelled out pair by pair:
 1. Documents with one and the same set become one class.
 2. Shingles are put in one order for all sets, rare ones first. Two similar sets share
    one of the first shingles of both, as many as they can differ in and one more, so
-   classes that share such a shingle meet in a bucket. Passages that many documents
-   hold come last in the order and make no buckets of their own.
+   classes that share such a shingle meet in a bucket, unless their sizes are too far
+   apart: most sets that share a shingle by chance never meet. Passages that many
+   documents hold come last in the order and make no buckets of their own.
 3. Every class of a bucket is compared with the bucket's first; the links found
    are joined to components.
 4. Buckets that still hold several components are searched with an R-tree over
@@ -135,7 +136,7 @@ def _keys(words: int, percent: int, commonness):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
         for batch in (part for whole in batches for part in chunks(whole)):
-            keys, ids = [np.zeros(0, U)], []
+            keys, ids, sizes = [np.zeros(0, U)], [], []
             for own in shingle_sets(batch.column("text"), words):
                 if not len(own) or (name := set_name(own)) in sent:
                     continue
@@ -143,32 +144,39 @@ def _keys(words: int, percent: int, commonness):
                     sent.add(name)
                 keys.append(first_shingles(own, commonness.value, percent))
                 ids.append(name)
-            owners = np.repeat(np.array(ids, np.int64), [len(x) for x in keys[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(owners)], ["key", "set_id"])
+                sizes.append(len(own))
+            owners, sizes = (np.repeat(np.array(x, np.int64), [len(x) for x in keys[1:]]) for x in (ids, sizes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(sizes), pa.array(owners)], ["key", "size", "set_id"])
 
     return run
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (key, set_id): the buckets with two sets or more, each
-    row with the bucket's first set. A bucket of any size passes as a stream."""
-    open_key = first = last = None
-    sent = False  # whether the open bucket's first set is out
-    for batch in batches:
-        key, ids = (batch.column(i).to_numpy() for i in (0, 1))
-        if not len(key):
-            continue
-        new = np.concatenate([[open_key is None or key[0] != open_key], key[1:] != key[:-1]])
-        repeat = ~new & np.concatenate([[ids[0] == last], ids[1:] == ids[:-1]])
-        key, ids, new = key[~repeat], ids[~repeat], new[~repeat]
-        if not len(key):
-            continue
-        start = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
-        pivot = np.where(start >= 0, ids[start], first if first is not None else 0)
-        second = ~new & np.concatenate([[not sent], new[:-1]])
-        out = [np.concatenate([x[second], y[~new]]) for x, y in ((key, key), (pivot, ids), (pivot, pivot))]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["key", "set_id", "pivot"])
-        open_key, first, last, sent = key[-1], pivot[-1], ids[-1], not new[-1]
+def _shared(percent: int):
+    """From rows sorted by (key, size, set_id): the buckets with two sets or more, each
+    row with the bucket's first set. A bucket ends where the next set is too large to be
+    similar to the one before, and so to any before. A bucket of any size passes as a stream."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_key = first = last = last_size = None
+        sent = False  # whether the open bucket's first set is out
+        for batch in batches:
+            key, size, ids = (batch.column(i).to_numpy() for i in range(3))
+            if not len(key):
+                continue
+            new = np.concatenate([[open_key is None or key[0] != open_key or percent * size[0] > 100 * last_size], (key[1:] != key[:-1]) | (percent * size[1:] > 100 * size[:-1])])
+            repeat = ~new & np.concatenate([[ids[0] == last], ids[1:] == ids[:-1]])
+            key, size, ids, new = key[~repeat], size[~repeat], ids[~repeat], new[~repeat]
+            if not len(key):
+                continue
+            start = np.maximum.accumulate(np.where(new, np.arange(len(key)), -1))
+            pivot = np.where(start >= 0, ids[start], first if first is not None else 0)
+            second = ~new & np.concatenate([[not sent], new[:-1]])
+            name = mix(key.view(U) ^ mix(pivot.view(U))).view(np.int64)  # a shingle can have several buckets
+            out = [np.concatenate([x[second], y[~new]]) for x, y in ((name, name), (pivot, ids), (pivot, pivot))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["key", "set_id", "pivot"])
+            open_key, first, last, last_size, sent = key[-1], pivot[-1], ids[-1], size[-1], not new[-1]
+
+    return run
 
 
 class CountTree:
@@ -389,9 +397,9 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     profiles = stages.keep(documents.mapInArrow(_profiles(words), schema), "profiles")
     commonness = spark.sparkContext.broadcast(_commonness(profiles))
     rows = profiles.filter("block is null").select("doc_id", "text_key", "n_shingles", "set_id")
-    keys = documents.mapInArrow(_keys(words, percent, commonness), "key long, set_id long")
-    buckets = keys.repartition("key").sortWithinPartitions("key", "set_id")
-    buckets = stages.keep(buckets.mapInArrow(_shared, "key long, set_id long, pivot long"), "buckets")
+    keys = documents.mapInArrow(_keys(words, percent, commonness), "key long, size long, set_id long")
+    buckets = keys.repartition("key").sortWithinPartitions("key", "size", "set_id")
+    buckets = stages.keep(buckets.mapInArrow(_shared(percent), "key long, set_id long, pivot long"), "buckets")
 
     sizes = buckets.select("set_id").distinct().join(rows, "set_id").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"))
     sizes = stages.keep(sizes, "sizes")

@@ -448,3 +448,12 @@ def test_empty_tables(spark):
 def test_checksums_match(documents, texts):
     row = documents.filter("doc_id = 5").select(F.crc32(F.col("text").cast("binary")).alias("c")).first()
     assert row.c == zlib.crc32(texts[5][1].encode())
+
+
+def test_sets_of_unlike_size_do_not_meet():
+    rows = [(1, 10, 5), (1, 11, 4), (1, 11, 4), (1, 100, 7), (2, 10, 5), (2, 50, 8), (3, 50, 8)]
+    whole = pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], ["key", "size", "set_id"])
+    for cut in range(len(rows) + 1):
+        out = list(jaccard_join._shared(90)(iter([whole[:cut], whole[cut:]])))
+        got = [tuple(r.values()) for batch in out for r in batch.select(["set_id", "pivot"]).to_pylist()]
+        assert sorted(got) == [(4, 5), (5, 5)] and len({k for batch in out for k in batch.column("key").to_pylist()}) == 1
