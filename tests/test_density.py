@@ -6,6 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from curbscope.operators import density
 from curbscope.operators.density import dbscan
 
 
@@ -60,3 +61,21 @@ def test_matches_brute_force(spark, scratch, seed, eps, m):
     for r in got:
         assert r["issue_cluster"] == label[r["label_id"]], r
         assert r["role"] == role[r["label_id"]], r
+
+
+def test_crowded_cell_is_not_gathered(spark, monkeypatch):
+    """Locations meet the few cells where they are, not in one task per cell."""
+    plans, tiles = [], density._Run.tiles
+
+    def recorded(run, locs, *args, **kwargs):
+        plans.append(locs._jdf.queryExecution().executedPlan().toString())
+        return tiles(run, locs, *args, **kwargs)
+
+    monkeypatch.setattr(density._Run, "tiles", recorded)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        points = spark.range(200).selectExpr("id AS label_id", "id / 1000 AS z_lon", "0D AS z_lat")
+        assert dbscan(points).where("issue_cluster = 0").count() == 200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(ci" not in plans[0]

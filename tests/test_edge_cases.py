@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import types as T
 
+from curbscope.functions.values import parse_number, temporary_flag
+from curbscope.operators.cleaning import clean_issues
 from curbscope.operators.hotspots import coordinate_zscores, label_hotspots
 from curbscope.operators.maps import polygon_centroids
 from curbscope.plans import reports
-from curbscope.sources.reports import read_report_csv
+from curbscope.sources.reports import REPORT_SCHEMA, read_report_csv
 from curbscope.sources.sinks import read_delimited, write_delimited
 
 
@@ -64,3 +66,19 @@ def test_reporter_concentration(spark, data_dir):
         known = sorted((n for user, n in placed.items() if user is not None), reverse=True)
         want[name] = (placed.total(), len(known), sum(known[:3]) / placed.total(), sum(known[:3]) / placed.total() > 0.5)
     assert {r[0]: tuple(r)[1:] for r in reports.reporter_concentration(spark, folder).collect()} == want
+
+
+def test_numbers_in_text(spark):
+    texts = {"3": 3, " 4.5\u00a0": 4.5, "+.5e1\n": 5, "-0.0": 0, "3d": None, "1e999": None, "-inf": None, "3 4": None, "nan": None, "": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", parse_number("text"), temporary_flag("text"))
+    assert {t: (v, f) for t, v, f in rows.collect()} == {t: (v, int(bool(v))) for t, v in texts.items()}
+
+
+def test_cleaning_searches_each_text_few_times(spark):
+    issues = clean_issues(spark.createDataFrame([], REPORT_SCHEMA))
+    spark.conf.set("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.ConvertToLocalRelation,org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation")
+    try:
+        plan = issues._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.optimizer.excludedRules")
+    assert 0 < plan.count("regexp_") <= 8
