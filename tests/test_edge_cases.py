@@ -11,7 +11,7 @@ from curbscope.functions.values import parse_number, temporary_flag
 from curbscope.operators.cleaning import clean_issues
 from curbscope.operators.hotspots import coordinate_zscores, label_hotspots
 from curbscope.operators.maps import polygon_centroids
-from curbscope.plans import reports
+from curbscope.plans import context, reports
 from curbscope.sources.reports import REPORT_SCHEMA, read_report_csv
 from curbscope.sources.sinks import read_delimited, write_delimited
 
@@ -82,3 +82,11 @@ def test_cleaning_searches_each_text_few_times(spark):
     finally:
         spark.conf.unset("spark.sql.optimizer.excludedRules")
     assert 0 < plan.count("regexp_") <= 8
+
+
+def test_area_table_is_one_partition(spark, scratch):
+    row = "id AS label_id, 'Feature' AS feature_type, 'Point' AS geometry_type, id / 1000D AS longitude, id / 1000D AS latitude"
+    rows = spark.range(60).selectExpr(*row.split(", "), "concat('Area ', id % 5) AS neighborhood", "'3' AS severity")
+    rows.write.parquet(f"{scratch}/access_reports.parquet")
+    table = context.area_table(spark, scratch)
+    assert table.count() == 5 and table.rdd.getNumPartitions() == 1
