@@ -84,8 +84,9 @@ def revised(latest: DataFrame, state: DataFrame) -> DataFrame:
 def apply_revisions(raw_reports: DataFrame, revisions: DataFrame, keep_all_columns: bool = False) -> DataFrame:
     """Current state of every report not deleted: its latest export with the
     revised fields replaced. Both sides are keyed by ``label_id``, so the
-    join reuses the aggregations' partitioning."""
-    cur = revised(latest_exports(raw_reports), revision_state(valid_revisions(revisions, raw_reports)))
+    join reuses the aggregations' partitioning; it also leaves out revisions
+    of unknown reports."""
+    cur = revised(latest_exports(raw_reports), revision_state(known_actions(revisions)))
     if keep_all_columns:
         return cur.select(*raw_reports.columns, "revision_count", "last_revised_at")
     return cur.select(*STATE_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import revisions as R
-from ..session import output_root, write_table
+from ..session import output_root, stage_table, write_table
 from ..sources import catalog
 from ..sources.reports import normalize_reports
 from ..operators.cleaning import clean_issues
@@ -22,6 +22,19 @@ from ..streaming import tables
 from . import context
 from .areas import build_summary
 
+ISSUE_COLUMNS = (
+    "label_id",
+    "longitude",
+    "latitude",
+    "label_type",
+    "neighborhood",
+    "severity",
+    "is_temporary",
+    "time_created",
+    "agree_count",
+    "disagree_count",
+)
+
 
 def apply_report_revisions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current state of every report after all edits and removals. The state table
@@ -47,19 +60,22 @@ def deleted_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The current report rows with every exported column, normalised like
-    a fresh export so the usual cleaning applies."""
-    raw = catalog.raw_reports(spark, root)
+    """The current report rows with the columns that cleaning and the choice of
+    the latest export need, normalised like a fresh export. Free text, tags and
+    the like would only be shuffled along."""
+    raw = catalog.raw_reports(spark, root).select(*ISSUE_COLUMNS)
     cur = R.apply_revisions(raw, catalog.revisions(spark, root), keep_all_columns=True)
     return normalize_reports(cur.select(*raw.columns))
 
 
 def current_area_summary(spark: SparkSession, root: str) -> DataFrame:
     """The area summary recomputed on the current state of the reports."""
-    issues = clean_issues(current_reports(spark, root))
     identity = "|".join(
         context.file_identity(spark, catalog.table_path(root, t)) for t in (catalog.REPORTS, catalog.REVISIONS)
     )
+    # Written once: the clustering reads its issues several times.
+    folder = context.run_folder(spark, "current-issues", identity)
+    issues = stage_table(spark, folder, lambda: clean_issues(current_reports(spark, root)))
     labelled = context.labelled_from(issues, "current-hotspots", identity).persist()
     return build_summary(labelled)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curbscope.operators import cleaning as C
 from curbscope.operators import revisions as R
 from curbscope.operators.severity import exact_split
+from curbscope.plans.revisions import current_reports
 from curbscope.sources.reports import REPORT_SCHEMA
 from curbscope.sources.revisions import REVISION_SCHEMA
 from curbscope.streaming import streams, tables
@@ -99,6 +100,15 @@ def test_apply_revisions_matches_replay(spark):
     assert got == replay()
 
 
+def test_current_reports_carry_only_what_issues_need(spark, scratch):
+    reports, revs = _frames(spark)
+    reports.write.parquet(f"{scratch}/access_reports.parquet")
+    revs.write.parquet(f"{scratch}/report_revisions.parquet")
+    current = current_reports(spark, scratch)
+    assert sorted(r.label_id for r in current.collect()) == sorted(replay())
+    assert "description" not in current._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quarantine_reasons(spark):
     reports, revs = _frames(spark)
     got = sorted((r["revision_id"], r["reason"]) for r in R.revision_quarantine(revs, reports).collect())
