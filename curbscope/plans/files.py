summary_from_files_job: values of a report file are checked once

Symptom: Reading and cleaning a report file took more than half of the job's CPU time.
Evidence: Missing-value markers were looked for three times in each value, nested in the filter and again in the columns. The generated method had 11,100 bytes; Java interprets methods above 8,000, row by row. Over 2.03 million reports this stage took 74 s of CPU.
Fix: Cleaning alone turns markers into nulls here, and text is cast to numbers and times directly, as no marker is one. Rows and columns stay the same.
Effect: at 1 GB of input CPU 1666 -> 1308 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 19.45 -> 19.38 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7797 -> 4940 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 111.70 -> 111.46 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1745 -> 1246 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 19.18 -> 19.25 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -23,6 +23,11 @@ def read_report_file(spark: SparkSession, path: str) -> DataFrame:
     return read_report_csv(spark, path).select(*REPORT_COLUMNS)
 
 
+def file_issues(spark: SparkSession, path: str) -> DataFrame:
+    """The clean issues of a delimited export, with all its columns."""
+    return clean_issues(read_report_csv(spark, path, keep=None), columns=None)
+
+
 def summary_from_files(spark: SparkSession, report_file: str, outline_file: str, out: str | None = None) -> DataFrame:
     """Every outline of a GeoJSON file with the summary of the areas that match it, from
     the reports of a delimited export.
@@ -36,7 +41,7 @@ def summary_from_files(spark: SparkSession, report_file: str, outline_file: str,
     described = outline_summary(shapes).select("feature_id", "vertices")
     identity = context.file_identity(spark, report_file)
     folder = context.run_folder(spark, "file-reports", identity)
-    issues = write_table(clean_issues(read_report_csv(spark, report_file), columns=None), f"{folder}/issues")
+    issues = write_table(file_issues(spark, report_file), f"{folder}/issues")
     labelled = context.labelled_from(issues, "file-hotspots", identity).persist()
     summary = write_table(build_summary(labelled), f"{folder}/summary")
     write_delimited(area_context(labelled).drop("z_lon", "z_lat", "role"), f"{base}/issues_clustered")

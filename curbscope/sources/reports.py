@@ -95,13 +95,14 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] = CSV_RENAMES) -> Data
     return df.withColumnsRenamed(present) if present else df
 
 
-def read_report_csv(spark: SparkSession, path: str, keep: tuple[str, ...] = ("description",)) -> DataFrame:
+def read_report_csv(spark: SparkSession, path: str, keep: tuple[str, ...] | None = ("description",)) -> DataFrame:
     """Read a flat CSV export; its columns are those that its header row names.
 
     Every value is read as text, so it keeps its spaces, quotes and line breaks.
     The path-style names are shortened, and columns of ``REPORT_SCHEMA`` other than
     lists get their types; an unparsable value becomes null. Missing-value markers
-    become nulls, except in the columns named in ``keep``.
+    become nulls, except in the columns named in ``keep``. With ``None`` all are left
+    to a later ``normalize_reports``, as in cleaning: each one checks every value again.
     """
     raw = (
         spark.read
@@ -116,8 +117,8 @@ def read_report_csv(spark: SparkSession, path: str, keep: tuple[str, ...] = ("de
     )
     df = rename_columns(raw)
     types = {f.name: f.dataType for f in REPORT_SCHEMA if not isinstance(f.dataType, (T.StringType, T.ArrayType))}
-    df = df.withColumns({c: null_if_missing(c).try_cast(types[c]) for c in df.columns if c in types})
-    return normalize_reports(df, keep)
+    df = df.withColumns({c: F.col(c).try_cast(types[c]) for c in df.columns if c in types})
+    return df if keep is None else normalize_reports(df, keep)
 
 
 def missing_profile(df: DataFrame) -> DataFrame:

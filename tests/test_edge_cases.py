@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import types as T
 
-from curbscope.functions.values import parse_number, temporary_flag
+from curbscope.functions.values import MISSING_TOKENS, parse_number, temporary_flag
 from curbscope.operators.cleaning import clean_issues
 from curbscope.operators.hotspots import coordinate_zscores, label_hotspots
 from curbscope.operators.maps import polygon_centroids
 from curbscope.plans import context, reports
+from curbscope.plans.files import file_issues
 from curbscope.sources.reports import REPORT_SCHEMA, read_report_csv
 from curbscope.sources.sinks import read_delimited, write_delimited
 
@@ -55,6 +56,28 @@ def test_csv_reports_with_quotes_and_line_breaks(spark, scratch):
     assert [(r.label_id, r.severity, r.description) for r in got] == [(1, "3", 'he said "no", then\nleft'), (2, "4", "plain")]
 
 
+def test_file_issues_check_each_value_once(spark, scratch):
+    """Java never compiles a method above 8,000 bytes: one that checks values
+    again and again is interpreted, row by row."""
+    columns = [f.name for f in REPORT_SCHEMA if f.name != "tags"]
+    empty = spark.createDataFrame([], REPORT_SCHEMA).select(columns)
+    write_delimited(empty, f"{scratch}/reports")
+    stages = file_issues(spark, f"{scratch}/reports")._jdf.queryExecution().debug().codegenToSeq()
+    assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
+def test_file_issues_without_missing_values(spark, scratch):
+    # Made up for the test: a good report, then one with each marker in each column.
+    good = {"label_id": "1", "longitude": "-122.3", "latitude": "47.6", "neighborhood": "north", "severity": "3", "is_temporary": "true", "time_created": "2024-01-02", "agree_count": "2", "description": "steep"}
+    rows = [tuple(good.values())] + [tuple(m if c == column else v for c, v in good.items()) for m in MISSING_TOKENS for column in good]
+    spark.createDataFrame(rows, list(good)).write.options(header=True, emptyValue='""').csv(f"{scratch}/reports")
+    got, whole = file_issues(spark, f"{scratch}/reports"), clean_issues(read_report_csv(spark, f"{scratch}/reports"), columns=None)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, whole.collect()))
+    optional = [c for c in good if c not in ("longitude", "latitude", "neighborhood", "severity")]
+    assert got.count() == 1 + len(optional) * len(MISSING_TOKENS)
+    assert all(got.where(f"{c} IS NULL").count() == len(MISSING_TOKENS) for c in optional)
+
+
 def test_reporter_concentration(spark, data_dir):
     folder = f"{data_dir}/odd"
     kept = reports.C.clean_issues(reports.catalog.reports(spark, folder), ("neighborhood", "user_id")).collect()
