revision_feed_stream: each value of an export is shuffled once

Symptom: The revision feed shuffled 2.7 times as much as it read, most of it to find each report's latest export.
Evidence: That step shuffled 193 of 291 MB on 0.11 GB. Every export travelled as a row with a rank beside it that repeats its counts and texts.
Fix: Where all columns take part in the ranking, as in the feed's base table, the highest rank is turned back into the row. Exports with other columns are chosen as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 1222 s, shuffle 2.94 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2490 -> 2305 s, shuffle 17.54 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.20 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1252 -> 1169 s, shuffle 2.90 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# What ranks the exports of a report, in this order.
+RANKING_COUNTS = ("agree_count", "disagree_count")
+RANKING_TEXTS = ("neighborhood", "label_type", "severity", "is_temporary")
+
 
 def report_duplicates(raw: DataFrame) -> DataFrame:
     """Reports exported more than once: ``copies`` rows, ``versions`` of them
@@ -37,18 +41,14 @@ def latest_exports(raw: DataFrame) -> DataFrame:
     count ranking lowest; of equal ones the last in text order, so that every
     evaluation takes the same. ``copies`` is how many rows carried the id.
     """
-    cols = [c for c in raw.columns]
-    order = F.struct(
-        F.col("agree_count").isNotNull(),
-        F.coalesce(F.col("agree_count"), F.lit(0)),
-        F.col("disagree_count").isNotNull(),
-        F.coalesce(F.col("disagree_count"), F.lit(0)),
-        *[F.coalesce(F.col(c), F.lit("")) for c in ("neighborhood", "label_type", "severity", "is_temporary") if c in cols],
-    )
-    agg = raw.groupBy("label_id").agg(
-        F.max_by(F.struct(*cols), order).alias("row"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return agg.select(
-        *[F.col("row")[c].alias(c) for c in cols], F.col("copies").cast("long")
-    )
+    texts = [c for c in RANKING_TEXTS if c in raw.columns]
+    rank = [*[F.col(c) for c in RANKING_COUNTS], *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in texts]]
+    if set(raw.columns) == {"label_id", *RANKING_COUNTS, *texts}:
+        # The highest rank holds every value, so no row is shuffled beside it.
+        latest = F.max(F.struct(*rank, *[F.col(c).isNotNull().alias(f"has_{c}") for c in texts]))
+        values = {c: F.when(F.col("row")[f"has_{c}"], F.col("row")[c]) for c in texts} | {"label_id": F.col("label_id")}
+    else:
+        latest, values = F.max_by(F.struct(*raw.columns), F.struct(*rank)), {}
+    agg = raw.groupBy("label_id").agg(latest.alias("row"), F.count(F.lit(1)).alias("copies"))
+    columns = [values[c] if c in values else F.col("row")[c] for c in raw.columns]
+    return agg.select(*[v.alias(c) for c, v in zip(raw.columns, columns)], F.col("copies").cast("long"))

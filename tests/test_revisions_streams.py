@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from curbscope.operators import cleaning as C
 from curbscope.operators import revisions as R
+from curbscope.operators.exports import latest_exports
 from curbscope.operators.severity import exact_split
 from curbscope.plans.revisions import current_reports
 from curbscope.sources.reports import REPORT_SCHEMA
@@ -100,6 +101,22 @@ def test_apply_revisions_matches_replay(spark):
     assert got == replay()
 
 
+def test_latest_exports_shuffle_each_value_once(spark):
+    names = "label_id long, severity string, is_temporary string, label_type string, neighborhood string, agree_count int, disagree_count int"
+    rows = [
+        (1, "1", "no", "ramp", "a", None, 9), (1, "2", None, None, None, 0, None),  # a null count is lowest
+        (2, "", "no", "ramp", "a", 1, 1), (2, None, "yes", "ramp", "a", 1, 1),  # null and empty text rank alike
+        (3, None, None, None, None, None, None), (3, None, None, None, None, None, None),
+        (None, "5", "", "", "", 2, 2), (None, "4", "", "", "", 2, 2),
+    ]
+    exports = spark.createDataFrame(rows, names)
+    latest = latest_exports(exports)
+    want = {(1, "2", None, None, None, 0, None, 2), (2, None, "yes", "ramp", "a", 1, 1, 2), (3, *[None] * 6, 2), (None, "5", "", "", "", 2, 2, 2)}
+    assert set(map(tuple, latest.collect())) == want
+    assert set(map(tuple, latest_exports(exports.withColumn("note", F.lit("x"))).drop("note").collect())) == want
+    assert "max_by" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_current_reports_carry_only_what_issues_need(spark, scratch):
     reports, revs = _frames(spark)
     reports.write.parquet(f"{scratch}/access_reports.parquet")
