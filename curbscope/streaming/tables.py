revision_feed_stream: revised reports are shuffled once when read

Symptom: Reading the current reports shuffled the revised ones twice, to find the newest row of each and then to join them.
Evidence: Rows were grouped by the report id but handed on with a copy of it, so Spark didn't know that they already lay by id.
Fix: Keyed tables hand on the id that they were grouped by, and the join uses the rows where they are.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1234 -> 1222 s, shuffle 2.94 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2490 -> 2305 s, shuffle 17.54 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.20 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 1 GB of input CPU 1252 -> 1169 s, shuffle 2.90 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 336 MB.

@@ -78,8 +78,9 @@ def _newest(spark: SparkSession, path: str, key: str) -> DataFrame:
             return base
     rows = spark.read.option("basePath", f"{path.rstrip('/')}/{CHANGES}").parquet(*newer)
     columns = [c for c in rows.columns if c not in ("batch", "attempt")]
-    rows = rows.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*columns), "batch").alias("row"))
-    rows = rows.select("row.*")
+    # The key stays the one grouped by: a join on it then needs no second shuffle.
+    rows = rows.groupBy(key).agg(F.max_by(F.struct(*[c for c in columns if c != key]), "batch").alias("_row"))
+    rows = rows.select(key, "_row.*").select(*columns)
     if not whole:
         return rows
     touched = rows.select(F.col(key).alias("_key"))

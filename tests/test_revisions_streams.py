@@ -188,6 +188,16 @@ def test_keyed_table_survives_a_broken_write(spark, scratch):
     assert read() == [(2, "new"), (3, "d"), (None, "e")]
 
 
+def test_keyed_rows_join_without_another_shuffle(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "id long, name string")
+    tables.upsert(rows, f"{scratch}/t", 0)
+    kept = tables.read_keyed(spark, f"{scratch}/t", "id")
+    joined = spark.range(9).hint("merge").join(kept, "id", "left")
+    assert sorted(map(tuple, joined.where("name IS NOT NULL").collect())) == [(1, "a")]
+    plan = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows of each side, once
+
+
 def test_replaced_rows_write_only_what_differs(spark, scratch):
     names = "id long, name string"
     tables.replace_rows(spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], names), f"{scratch}/t", "id")
